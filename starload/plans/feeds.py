@@ -296,3 +296,12 @@ child_rows AS (
 def with_sql(*parts: str) -> str:
     """Join WITH-clause fragments into one ``WITH ...`` prefix."""
     return "WITH " + ",\n".join(p.strip() for p in parts)
+
+
+def sql_hashed_key(namespace: str, *exprs: str) -> str:
+    """DuckDB expression equal to :func:`starload.functions.keys.hashed_key`."""
+    parts = [f"'{namespace}'"] + [
+        f"coalesce(replace(replace(CAST({e} AS VARCHAR), '\\', '\\\\'), '|', '\\|'), '\\N')" for e in exprs]
+    h = "md5(concat_ws('|', " + ", ".join(parts) + "))"
+    return (f"(substr({h}, 1, 8) || '-' || substr({h}, 9, 4) || '-' || substr({h}, 13, 4) || '-' || "
+            f"substr({h}, 17, 4) || '-' || substr({h}, 21, 12))")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.operators.transforms import resolve_load_date
-from starload.plans import staging, star
+from starload.plans import feeds, staging, star
 from starload.plans.feeds import OL_FIELDS
 from starload.session import new_run_dir
 from starload.sources.files import read_staged
@@ -103,11 +103,11 @@ def stage_new_files(spark: SparkSession, data_root: str,
 # Star schema
 # --------------------------------------------------------------------------
 
-def _built(spark: SparkSession, data_root: str, label: str, targets, load_date, feeds=("OL", "SB", "1CP")):
+def _built(spark: SparkSession, data_root: str, label: str, targets, load_date, feed_names=("OL", "SB", "1CP")):
     ws = Workspace.fresh(spark, label)
     raw = RawTables(spark, data_root)
     d = resolve_load_date(load_date)
-    stage_all(spark, raw, ws, d, feeds)
+    stage_all(spark, raw, ws, d, feed_names)
     report = star.build_targets(spark, star.mart_targets(), ws.staging_root, ws.warehouse, targets, d,
                                 ledger=ws.ledger)
     return ws, report
@@ -176,3 +176,19 @@ def channel_daily_revenue(spark: SparkSession, data_root: str, load_date: str |
     """Build the fact, then daily revenue and orders per channel from it."""
     ws, _ = _built(spark, data_root, "channel", ["REGIS_DIM", "RTL_TXN_FACT"], load_date)
     return channel_daily_revenue_from_fact(ws.warehouse.table("RTL_TXN_FACT"))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect)
+# --------------------------------------------------------------------------
+
+STAGE_WITH_HISTORY_SQL = feeds.with_sql(feeds.ONLINE_DATA_LINES_SQL) + r"""
+SELECT txn_id, consumer_id, txn_date, amount, merchant_id, channel, file_date AS ins_ts FROM ol_data"""
+
+STAGE_NEW_FILES_SQL = feeds.with_sql(feeds.ONLINE_DATA_LINES_SQL) + r"""
+SELECT a.file_name, a.first_landed, coalesce(c.n, 0) AS data_rows
+FROM (SELECT file_name, min(landed_at) AS first_landed FROM feed_manifest
+      WHERE upper(trim(feed)) = 'OL' GROUP BY 1) a
+JOIN (SELECT DISTINCT file_name FROM online_lines) l USING (file_name)
+LEFT JOIN (SELECT file_name, count(*) AS n FROM ol_data GROUP BY 1) c USING (file_name)
+WHERE a.first_landed > TIMESTAMP '1970-01-01 00:00:00'"""

@@ -27,6 +27,7 @@ from starload.functions import text as T
 from starload.functions.keys import surrogate_key
 from starload.operators.transforms import resolve_load_date, sql_transform
 from starload.plans import feeds
+from starload.session import path_exists
 from starload.sources.files import read_staged
 
 BuildFn = Callable[[Mapping[str, DataFrame], _dt.date], DataFrame]
@@ -229,10 +230,9 @@ class BuildLedger:
         self.spark.createDataFrame([(target, load_date)], self.SCHEMA).write.mode("append").parquet(self.path)
 
     def completed(self, load_date: _dt.date) -> set[str]:
-        try:
-            df = self.spark.read.schema(self.SCHEMA).parquet(self.path)
-        except Exception:
+        if not path_exists(self.spark, self.path):
             return set()
+        df = self.spark.read.schema(self.SCHEMA).parquet(self.path)
         return {r[0] for r in df.filter(F.col("ins_ts") == F.lit(load_date)).select("target").distinct().collect()}
 
 
@@ -331,3 +331,39 @@ MERCHANT_DIM_ROWS_SQL = r"""
 SELECT merchant_id, merchant_name, upper(trim(category)) AS category, city, state, zip, opened_on,
        closed_on, is_online
 FROM merchant"""
+
+_REGIS_KEY = feeds.sql_hashed_key("REGIS_DIM", "consumer_id")
+
+BUILD_REGISTRATION_DIM_SQL = feeds.with_sql(feeds.REGISTRATION_SQL) + rf"""
+SELECT {_REGIS_KEY} AS regis_key, consumer_id, consumer_name, segment, zip, registered_on, current_date AS ins_ts
+FROM regis_rows"""
+
+BUILD_CHILD_DIM_SQL = feeds.with_sql(feeds.REGISTRATION_SQL) + rf"""
+SELECT {feeds.sql_hashed_key("CHILD_DIM", "child_id")} AS child_key, consumer_id, child_id, child_name,
+       child_birth_date, current_date AS ins_ts
+FROM child_rows"""
+
+BUILD_TRANSACTION_FACT_SQL = _STAR_CTES + rf"""
+SELECT {feeds.sql_hashed_key("RTL_TXN_FACT", "f.source", "f.txn_id")} AS txn_key,
+       CASE WHEN r.consumer_id IS NOT NULL THEN {feeds.sql_hashed_key("REGIS_DIM", "r.consumer_id")} END AS regis_key,
+       f.source, f.txn_id, f.consumer_id, f.merchant_id, f.txn_date, f.amount, f.status, current_date AS ins_ts
+FROM fact_rows f LEFT JOIN regis_rows r ON f.consumer_id = r.consumer_id"""
+
+BUILD_STAR_SCHEMA_SQL = _STAR_CTES + r"""
+SELECT 'REGIS_DIM' AS target, current_date AS ins_ts, (SELECT count(*) FROM regis_rows) AS rows_written
+UNION ALL SELECT 'CHILD_DIM', current_date, (SELECT count(*) FROM child_rows)
+UNION ALL SELECT 'RTL_TXN_FACT', current_date, (SELECT count(*) FROM fact_rows)"""
+
+BUILD_MERCHANT_DIM_SQL = rf"""
+SELECT {feeds.sql_hashed_key("MERCHANT_DIM", "merchant_id")} AS merchant_key, merchant_id, merchant_name,
+       upper(trim(category)) AS category, city, state, zip, opened_on, closed_on, is_online,
+       current_date AS ins_ts
+FROM merchant"""
+
+STAGE_SOURCES_SQL = feeds.with_sql(feeds.ONLINE_DATA_LINES_SQL) + r"""
+SELECT 'OL' AS feed, current_date AS ins_ts, (SELECT count(*) FROM ol_data) AS rows_staged
+UNION ALL SELECT 'SB', current_date, (SELECT count(*) FROM store_txn)
+UNION ALL SELECT '1CP', current_date, (SELECT count(*) FROM consumer_feed)"""
+
+INGEST_REMOTE_FEED_SQL = feeds.with_sql(feeds.ONLINE_DATA_LINES_SQL) + r"""
+SELECT txn_id, consumer_id, txn_date, amount, merchant_id, channel, current_date AS ins_ts FROM ol_data"""

@@ -6,6 +6,8 @@ files across tasks, prunes columns and pushes filters into the scan.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -76,6 +78,31 @@ def read_remote_delimited(spark: SparkSession, base_uri: str, name: str, sep: st
     return reader.csv(f"{base_uri.rstrip('/')}/{name}")
 
 
+def with_file_name(df: DataFrame, root: str, name: str = "file_name") -> DataFrame:
+    """``df`` read from files plus each row's file path relative to ``root``."""
+    rel = F.regexp_extract(F.col("_metadata.file_path"), re.escape(root.rstrip("/")) + "/(.*)$", 1)
+    return df.withColumn(name, rel)
+
+
+def read_landed_delimited(spark: SparkSession, landing_root: str, source_dir: str, sep: str = "|") -> DataFrame:
+    """Every delimited file below ``<landing_root>/<source_dir>`` as text columns,
+    with ``file_name`` = the file's path relative to ``landing_root``."""
+    df = (spark.read.option("header", "true").option("sep", sep).options(**_VERBATIM)
+          .option("recursiveFileLookup", "true").csv(f"{landing_root.rstrip('/')}/{source_dir}"))
+    return with_file_name(df, landing_root)
+
+
+def read_whole_files(spark: SparkSession, landing_root: str, source_dir: str) -> DataFrame:
+    """One row per file below ``<landing_root>/<source_dir>``: ``file_name`` and ``body``.
+
+    Each file is read whole by one task, which suits landed exports of
+    modest size; many files are read in parallel.
+    """
+    df = (spark.read.option("recursiveFileLookup", "true")
+          .text(f"{landing_root.rstrip('/')}/{source_dir}", wholetext=True))
+    return with_file_name(df, landing_root).select("file_name", F.col("value").alias("body"))
+
+
 def read_staged(spark: SparkSession, staging_root: str, name: str,
                 load_date: str | None = None) -> DataFrame:
     """A staged dataset by feed name; ``load_date`` reads one ``ins_ts`` partition only."""

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, MapType, StructType
 
+from starload.session import path_exists
 from starload.sources.jdbc import read_jdbc, read_jdbc_query, write_jdbc
 
 
@@ -50,10 +51,7 @@ class ParquetWarehouse:
         return self.spark.sql(sql)
 
     def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jvm.org.apache.hadoop.fs.Path(self.path(name) + "/_SUCCESS"))
+        return path_exists(self.spark, self.path(name) + "/_SUCCESS")
 
     def overwrite(self, df: DataFrame, name: str, compact: int | None = None) -> None:
         target = self.path(name)
