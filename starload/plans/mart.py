@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload.operators.transforms import join_inner as join_on_keys
 from starload.operators.transforms import resolve_load_date
 from starload.plans import feeds, staging, star
 from starload.plans.feeds import OL_FIELDS
@@ -162,6 +163,25 @@ def resume_after_stop(spark: SparkSession, ws: Workspace, load_date: _dt.date,
                                list(targets), load_date)
 
 
+def resume_star_build(spark: SparkSession, data_root: str, load_date: str | None = None,
+                      completed_before_stop=("REGIS_DIM",)) -> DataFrame:
+    """Run the star build, stopping after ``completed_before_stop``; then rerun
+    it for the same load date, rebuilding only what had not completed."""
+    ws = Workspace.fresh(spark, "resume")
+    raw = RawTables(spark, data_root)
+    d = resolve_load_date(load_date)
+    stage_all(spark, raw, ws, d)
+    star.build_targets(spark, star.mart_targets(), ws.staging_root, ws.warehouse, list(completed_before_stop), d,
+                       ledger=ws.ledger)
+    return resume_after_stop(spark, ws, d)
+
+
+def join_inner(spark: SparkSession, data_root: str) -> DataFrame:
+    """Store transactions with their merchants: an inner equi-join on merchant_id."""
+    raw = RawTables(spark, data_root)
+    return join_on_keys(raw.store_txn, raw.merchant, "merchant_id", "merchant_id")
+
+
 def channel_daily_revenue_from_fact(fact: DataFrame) -> DataFrame:
     """Daily orders and revenue per source (store SB, online OL) of the fact."""
     kept = fact.filter(
@@ -182,6 +202,17 @@ def channel_daily_revenue(spark: SparkSession, data_root: str, load_date: str |
 # Reference SQL (DuckDB dialect)
 # --------------------------------------------------------------------------
 
+RESUME_STAR_BUILD_SQL = star._STAR_CTES + r"""
+SELECT 'REGIS_DIM' AS target, (SELECT count(*) FROM regis_rows) AS rows_in_table, false AS resumed
+UNION ALL SELECT 'CHILD_DIM', (SELECT count(*) FROM child_rows), true
+UNION ALL SELECT 'RTL_TXN_FACT', (SELECT count(*) FROM fact_rows), true"""
+
+JOIN_INNER_SQL = r"""
+SELECT s.txn_id, s.consumer_id, s.merchant_id, s.txn_ts, s.amount, s.item_count, s.payment_type, s.status,
+       s.updated_at, m.merchant_id AS merchant_id_r, m.merchant_name, m.category, m.city, m.state, m.zip,
+       m.opened_on, m.closed_on, m.is_online
+FROM store_txn s JOIN merchant m ON s.merchant_id = m.merchant_id"""
+
 STAGE_WITH_HISTORY_SQL = feeds.with_sql(feeds.ONLINE_DATA_LINES_SQL) + r"""
 SELECT txn_id, consumer_id, txn_date, amount, merchant_id, channel, file_date AS ins_ts FROM ol_data"""
 
