@@ -22,7 +22,7 @@ from starload.plans import feeds
 from starload.plans.sales import with_category
 from starload.tables import RawTables
 
-HLL_RELATIVE_SD = 0.01      # standard error of the distinct-count sketch
+HLL_RELATIVE_SD = 0.005     # sketch standard error; 2^16 registers, so small counts stay near exact
 QUANTILE_ACCURACY = 10000   # rank error at most n / 10000
 
 
@@ -91,7 +91,7 @@ def sampled_txn_audit_df(store_txn: DataFrame, seed: int = 20240101) -> DataFram
 # --------------------------------------------------------------------------
 
 def approx_distinct_consumers_by_merchant(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated distinct consumers per merchant and month (HLL, ~1% error)."""
+    """Estimated distinct consumers per merchant and month (HLL, 0.5% standard error)."""
     return approx_distinct_consumers_df(RawTables(spark, root).store_txn)
 
 

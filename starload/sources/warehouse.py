@@ -14,6 +14,8 @@ writer is only used when asked for (``compact=1``).
 
 from __future__ import annotations
 
+from urllib.parse import urlparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, MapType, StructType
 
@@ -25,6 +27,12 @@ class SelfOverwriteError(ValueError):
     """The table being replaced is also an input of the query that replaces it."""
 
 
+def _path_part(uri: str) -> str:
+    """The path of a file URI or plain path, with repeated leading slashes folded."""
+    path = urlparse(uri).path if "://" in uri or uri.startswith("file:") else uri
+    return "/" + path.lstrip("/")
+
+
 def _compact(df: DataFrame, compact: int | None) -> DataFrame:
     return df if compact is None else df.coalesce(compact)
 
@@ -55,7 +63,8 @@ class ParquetWarehouse:
 
     def overwrite(self, df: DataFrame, name: str, compact: int | None = None) -> None:
         target = self.path(name)
-        if any(f.startswith(target + "/") or f.startswith("file:" + target + "/") for f in df.inputFiles()):
+        inside = _path_part(target).rstrip("/") + "/"
+        if any(_path_part(f).startswith(inside) for f in df.inputFiles()):
             raise SelfOverwriteError(f"{name} cannot be rebuilt from itself")
         _compact(df, compact).write.mode("overwrite").parquet(target)
 
