@@ -4,10 +4,10 @@
   Because the link is equality on a key, its connected components are
   exactly the groups of that key, found with one aggregation;
 * near-duplicate registrations: names within edit distance 2 in the same
-  zip.  Candidate pairs come from a symmetric-deletion index (two strings
-  within distance 2 share a string reachable from each by at most two
-  deletions), so only pairs sharing such a variant are compared, never all
-  pairs of a zip;
+  zip.  Candidate pairs come from a segment index (each name split in three;
+  a name within distance 2 keeps one segment, shifted by at most two), so
+  only pairs sharing a segment are compared, never all pairs of a zip, and
+  the index grows linearly with name length;
 * merchant pairs sharing customers: each task folds its consumers' merchant
   sets into a dense merchant-by-merchant count matrix, whose size is bounded
   by the merchant master, and the per-task matrices are summed by a shuffle
@@ -55,7 +55,11 @@ def _without_char(s: F.Column, i: F.Column) -> F.Column:
 
 
 def deletion_variants(col: F.Column, max_deletions: int = MAX_EDIT_DISTANCE) -> F.Column:
-    """The string and every string made from it by deleting up to ``max_deletions`` characters."""
+    """The string and every string made from it by deleting up to ``max_deletions`` characters.
+
+    Their number grows with the square of the length, so this is only used
+    for short strings.
+    """
     variants = F.array(col)
     for _ in range(max_deletions):
         variants = F.array_distinct(F.array_union(variants, F.flatten(F.transform(
@@ -65,15 +69,73 @@ def deletion_variants(col: F.Column, max_deletions: int = MAX_EDIT_DISTANCE) ->
     return variants
 
 
+SHORT_NAME = 4   # names up to this length are matched through deletion variants
+
+
+def _segment(length: F.Column, i: F.Column):
+    """Start (0-based) and length of segment i of a string split into three near-equal parts."""
+    q = F.floor(length / 3).cast("int")
+    r = (length % 3).cast("int")
+    first_long = 3 - r              # segments from this index on are one longer
+    seg_len = F.when(i < first_long, q).otherwise(q + 1)
+    start = i * q + F.greatest(F.lit(0), i - first_long)
+    return start, seg_len
+
+
+def _segment_index(names: DataFrame) -> DataFrame:
+    """Each name's three segments, keyed by (zip5, length, segment number, text)."""
+    n = names.filter(F.length("norm") > 2).select("consumer_id", "zip5", "norm", F.length("norm").alias("len"))
+    n = n.withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(2))))
+    start, seg_len = _segment(F.col("len"), F.col("i"))
+    return n.select("consumer_id", "zip5", "len", "i", F.col("norm").substr(start + 1, seg_len).alias("seg"))
+
+
+def _segment_probes(names: DataFrame) -> DataFrame:
+    """For each name, the substrings that a segment of a name within distance 2
+    would have to equal: lengths within 2, segment starts shifted by up to 2."""
+    n = names.select("consumer_id", "zip5", "norm", F.length("norm").alias("plen"))
+    n = (n.withColumn("d", F.explode(F.sequence(F.lit(-MAX_EDIT_DISTANCE), F.lit(MAX_EDIT_DISTANCE))))
+         .withColumn("len", F.col("plen") + F.col("d")).filter(F.col("len") > 2)
+         .withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(2))))
+         .withColumn("shift", F.explode(F.sequence(F.lit(-MAX_EDIT_DISTANCE), F.lit(MAX_EDIT_DISTANCE)))))
+    start, seg_len = _segment(F.col("len"), F.col("i"))
+    n = n.withColumn("p", start + F.col("shift")).withColumn("sl", seg_len)
+    n = n.filter((F.col("p") >= 0) & (F.col("p") + F.col("sl") <= F.col("plen")))
+    return n.select("consumer_id", "zip5", "len", "i", F.col("norm").substr(F.col("p") + 1, F.col("sl")).alias("seg"))
+
+
+def near_duplicate_candidates(names: DataFrame) -> DataFrame:
+    """Pairs (consumer_a < consumer_b) that may be within edit distance 2.
+
+    Names longer than two characters are split into three segments; a name
+    within distance 2 keeps one segment intact, shifted by at most two
+    places, so probing those few substrings finds every such pair.  Pairs
+    where a name has at most two characters have both names of at most four
+    characters, and those share a string made by at most two deletions.
+    """
+    idx = _segment_index(names).withColumnRenamed("consumer_id", "consumer_a")
+    probe = _segment_probes(names).withColumnRenamed("consumer_id", "consumer_b")
+    long_pairs = idx.join(probe, ["zip5", "len", "i", "seg"]).select("consumer_a", "consumer_b")
+    short = names.filter(F.length("norm") <= SHORT_NAME).select(
+        "consumer_id", "zip5", F.explode(deletion_variants(F.col("norm"))).alias("v"))
+    short_pairs = (short.withColumnRenamed("consumer_id", "consumer_a")
+                   .join(short.withColumnRenamed("consumer_id", "consumer_b"), ["zip5", "v"])
+                   .select("consumer_a", "consumer_b"))
+    both = long_pairs.unionByName(short_pairs)
+    ordered = both.select(F.least("consumer_a", "consumer_b").alias("consumer_a"),
+                          F.greatest("consumer_a", "consumer_b").alias("consumer_b"))
+    return ordered.filter(F.col("consumer_a") < F.col("consumer_b")).distinct()
+
+
 def near_duplicate_consumers_df(consumer_feed: DataFrame) -> DataFrame:
-    k = consumer_name_keys(consumer_feed).filter(F.col("zip5").isNotNull() & F.col("norm").isNotNull())
-    index = k.select("consumer_id", "zip5", "norm", F.explode(deletion_variants(F.col("norm"))).alias("v"))
-    a = index.select(F.col("consumer_id").alias("consumer_a"), "zip5", "v", F.col("norm").alias("norm_a"))
-    b = index.select(F.col("consumer_id").alias("consumer_b"), "zip5", "v", F.col("norm").alias("norm_b"))
-    cand = (a.join(b, ["zip5", "v"]).filter(F.col("consumer_a") < F.col("consumer_b"))
-            .select("consumer_a", "consumer_b", "norm_a", "norm_b").distinct())
+    names = consumer_name_keys(consumer_feed).filter(F.col("zip5").isNotNull() & F.col("norm").isNotNull()) \
+        .select("consumer_id", "zip5", "norm")
+    cand = near_duplicate_candidates(names)
+    a = names.select(F.col("consumer_id").alias("consumer_a"), F.col("norm").alias("norm_a"))
+    b = names.select(F.col("consumer_id").alias("consumer_b"), F.col("norm").alias("norm_b"))
     d = F.levenshtein("norm_a", "norm_b", MAX_EDIT_DISTANCE)
-    return (cand.withColumn("distance", d).filter((F.col("distance") >= 0) & (F.col("distance") <= MAX_EDIT_DISTANCE))
+    return (cand.join(a, "consumer_a").join(b, "consumer_b").withColumn("distance", d)
+            .filter((F.col("distance") >= 0) & (F.col("distance") <= MAX_EDIT_DISTANCE))
             .select("consumer_a", "consumer_b", F.col("distance").cast("int").alias("distance")))
 
 
