@@ -6,6 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 RAW_TABLES = ("store_txn", "online_lines", "consumer_feed", "merchant", "profile_docs", "feed_manifest")
 
+# Text tables whose rows are parsed with regular expressions before any
+# shuffle; a scan of them that yields fewer partitions than the cluster has
+# cores is spread out first.  Large inputs already scan as many partitions
+# and are left alone.
+TEXT_TABLES = ("online_lines", "consumer_feed", "profile_docs")
+
 
 class RawTables:
     """Lazily reads ``<root>/<name>.parquet``; nothing is scanned until an action."""
@@ -15,7 +21,12 @@ class RawTables:
         self.root = root.rstrip("/")
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/{name}.parquet")
+        df = self.spark.read.parquet(f"{self.root}/{name}.parquet")
+        if name in TEXT_TABLES:
+            cores = self.spark.sparkContext.defaultParallelism
+            if df.rdd.getNumPartitions() < cores:
+                df = df.repartition(cores)
+        return df
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in RAW_TABLES:
