@@ -19,6 +19,7 @@ from starload.functions import text as T
 from starload.operators.latest import first_per_key, latest_per_key
 
 GUEST_CONSUMER_ID = 3099999999  # the walk-in guest loyalty account
+HOT_CONSUMER_IDS = (GUEST_CONSUMER_ID,)  # consumer ids known to carry a large share of sales
 
 OL_FIELDS = ("txn_id", "consumer_id", "txn_date", "amount", "merchant_id", "channel")
 CP_FIELDS = (

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starload.functions import text as T
 from starload.operators.ranking import equal_groups, with_global_position
+from starload.operators.skew import join_splitting_hot_keys
 from starload.plans import feeds
 from starload.plans.feeds import GUEST_CONSUMER_ID
 from starload.session import shared_root
@@ -152,7 +153,8 @@ def rfm_scores_df(store_txn: DataFrame) -> DataFrame:
 def orphan_transactions_df(store_txn: DataFrame, consumer_feed: DataFrame) -> DataFrame:
     cur = feeds.current_store_versions(store_txn).filter(F.col("consumer_id").isNotNull())
     reg = feeds.registered_consumers(consumer_feed)
-    return cur.join(reg, "consumer_id", "left_anti").select("txn_id", "consumer_id", "merchant_id", "txn_ts", "status")
+    return join_splitting_hot_keys(cur, reg, "consumer_id", "left_anti", feeds.HOT_CONSUMER_IDS).select(
+        "txn_id", "consumer_id", "merchant_id", "txn_ts", "status")
 
 
 def _store_consumer_ids(store_txn: DataFrame) -> DataFrame:
@@ -248,7 +250,8 @@ def spend_by_child_count_df(store_txn: DataFrame, consumer_feed: DataFrame) -> D
 
 def sales_by_zip3_df(store_txn: DataFrame, consumer_feed: DataFrame) -> DataFrame:
     regis = feeds.registration_rows(consumer_feed).select("consumer_id", "zip")
-    s = feeds.store_sales(store_txn).filter(F.col("consumer_id").isNotNull()).join(regis, "consumer_id")
+    s = join_splitting_hot_keys(feeds.store_sales(store_txn).filter(F.col("consumer_id").isNotNull()), regis,
+                                "consumer_id", "inner", feeds.HOT_CONSUMER_IDS)
     zip3 = F.when(F.col("zip").rlike(T.ZIP5_OR_ZIP9), F.col("zip").substr(1, 3)).otherwise(F.lit("UNKNOWN"))
     return s.groupBy(zip3.alias("zip3")).agg(
         F.countDistinct("consumer_id").alias("consumers"), F.count(F.lit(1)).alias("txn_count"),
@@ -331,7 +334,7 @@ def weekday_hour_sales_df(store_txn: DataFrame) -> DataFrame:
 def payment_mix_by_segment_df(store_txn: DataFrame, consumer_feed: DataFrame) -> DataFrame:
     regis = feeds.registration_rows(consumer_feed).select("consumer_id", "segment")
     s = feeds.store_sales(store_txn)
-    j = s.join(regis, "consumer_id", "left")
+    j = join_splitting_hot_keys(s, regis, "consumer_id", "left", feeds.HOT_CONSUMER_IDS)
     g = j.groupBy(F.coalesce(T.upper_trim("segment"), F.lit("UNKNOWN")).alias("segment"),
                   _normalized_payment().alias("payment_type")).agg(F.count(F.lit(1)).alias("txn_count"))
     # The window runs over the aggregated (segment, payment type) rows only.

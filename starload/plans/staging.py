@@ -160,20 +160,23 @@ def stage_new_files(spark: SparkSession, lines: DataFrame, manifest: DataFrame,
     """
     first_seen = (manifest.filter(F.upper(F.trim("feed")) == "OL")
                   .groupBy("file_name").agg(F.min("landed_at").alias("first_landed")))
-    landed = online_data_lines(lines)
-    due_names = first_seen.filter(F.col("first_landed") > F.lit(checkpoint))
-    due_lines = landed.join(due_names.select("file_name"), "file_name", "left_semi")
-    report = (landed.groupBy("file_name").agg(F.count(F.lit(1)).alias("data_rows"))
-              .join(due_names, "file_name", "inner")
-              .select("file_name", "first_landed", "data_rows"))
+    landed_files = lines.select("file_name").distinct()
+    data = online_data_lines(lines)
+    due_names = first_seen.filter(F.col("first_landed") > F.lit(checkpoint)).join(landed_files, "file_name")
+    due_lines = data.join(due_names.select("file_name"), "file_name", "left_semi")
+    counts = data.groupBy("file_name").agg(F.count(F.lit(1)).alias("data_rows"))
+    report = (due_names.join(counts, "file_name", "left")
+              .select("file_name", "first_landed", F.coalesce("data_rows", F.lit(0)).cast("bigint").alias("data_rows")))
     # Each file is its own partition below its date, so restaging a file
     # replaces exactly that file and leaves other files of the date alone.
     if not due_lines.isEmpty():
         write_staged(due_lines.select(*OL_FIELDS, "line_no", F.col("file_date").alias("ins_ts"), "file_name"),
                      staging_root, "OL", keep_history=True, sub_partitions=("file_name",))
     if checkpoint_path is not None:
-        nxt = report.agg(F.max("first_landed").alias("checkpoint"))
-        nxt.write.mode("overwrite").parquet(checkpoint_path)
+        # Written only after the staging write has committed.
+        report.agg(F.max("first_landed").alias("checkpoint")).write.mode("overwrite").parquet(
+            f"{checkpoint_path}/checkpoint")
+        announced_not_landed(lines, manifest).write.mode("overwrite").parquet(f"{checkpoint_path}/not_landed")
     return report
 
 

@@ -25,6 +25,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 
 from starload.functions import text as T
 from starload.functions.keys import surrogate_key
+from starload.operators.skew import join_splitting_hot_keys
 from starload.operators.transforms import resolve_load_date, sql_transform
 from starload.plans import feeds
 from starload.session import path_exists
@@ -108,13 +109,12 @@ def fact_rows(sb: DataFrame | None, ol: DataFrame | None) -> DataFrame:
 def link_regis_key(rows: DataFrame, regis_dim: DataFrame) -> DataFrame:
     """Attach the stored ``regis_key`` for each row's consumer (NULL if none).
 
-    Rows without a consumer id cannot match and skip the join, so they do
-    not pile up in the single shuffle partition that NULL keys hash to.
+    Rows without a consumer id skip the join, and the guest account's rows
+    meet its single dimension row through a broadcast, so neither piles up
+    in one shuffle partition.
     """
     dim = regis_dim.select("consumer_id", "regis_key")
-    with_id = rows.filter(F.col("consumer_id").isNotNull()).join(dim, "consumer_id", "left")
-    without = rows.filter(F.col("consumer_id").isNull()).withColumn("regis_key", F.lit(None).cast("string"))
-    return with_id.unionByName(without)
+    return join_splitting_hot_keys(rows, dim, "consumer_id", "left", feeds.HOT_CONSUMER_IDS)
 
 
 def build_txn_fact(inputs: Mapping[str, DataFrame], load_date: _dt.date,
