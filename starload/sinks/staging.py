@@ -28,6 +28,12 @@ def write_staged(df: DataFrame, staging_root: str, name: str, keep_history: bool
         raise EmptyLoadError(f"refusing to stage an empty {name} feed")
     obs = Observation(f"staged_{name}")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    if keep_history or sub_partitions:
+        # Rows of many load dates: without this every task would write a
+        # small file into every date.  Rebalancing on the partition columns
+        # lets adaptive execution give each date few, evenly sized files and
+        # split a large date over several tasks.
+        observed = observed.hint("rebalance", "ins_ts", *sub_partitions)
     (observed.write
      .mode("overwrite")
      .option("partitionOverwriteMode", "dynamic" if keep_history else "static")
