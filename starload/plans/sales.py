@@ -198,13 +198,20 @@ def late_arrivals_df(online_lines: DataFrame, min_days: int = 2) -> DataFrame:
 
 
 def _integrity(relation: str, refs: DataFrame, parents: DataFrame) -> DataFrame:
-    p = parents.select(F.col("key").alias("parent_key")).distinct().withColumn("found", F.lit(True))
-    j = refs.join(p, refs["key"] == p["parent_key"], "left")
+    """Reference rows, those without a parent, and their distinct keys.
+
+    References are first counted per key (a map-side aggregate, so a key
+    used by a third of the rows is one row here), and only the per-key counts
+    meet the parent keys.
+    """
+    per_key = refs.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    p = parents.select("key").distinct().withColumn("found", F.lit(True))
+    j = per_key.join(p, "key", "left")
     missing = F.col("found").isNull()
     return j.agg(
-        F.count(F.lit(1)).alias("ref_rows"),
-        F.count(F.when(missing, 1)).alias("missing_rows"),
-        F.countDistinct(F.when(missing, F.col("key"))).alias("missing_keys"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("ref_rows"),
+        F.coalesce(F.sum(F.when(missing, F.col("n"))), F.lit(0)).cast("bigint").alias("missing_rows"),
+        F.count(F.when(missing, 1)).alias("missing_keys"),
     ).select(F.lit(relation).alias("relation"), "ref_rows", "missing_rows", "missing_keys")
 
 
@@ -249,13 +256,16 @@ def spend_by_child_count_df(store_txn: DataFrame, consumer_feed: DataFrame) -> D
 
 
 def sales_by_zip3_df(store_txn: DataFrame, consumer_feed: DataFrame) -> DataFrame:
+    # Sales are summed per consumer before meeting the registrations, so the
+    # join is one row per consumer on each side however hot a consumer is.
+    per = (feeds.store_sales(store_txn).filter(F.col("consumer_id").isNotNull()).groupBy("consumer_id")
+           .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("rev")))
     regis = feeds.registration_rows(consumer_feed).select("consumer_id", "zip")
-    s = join_splitting_hot_keys(feeds.store_sales(store_txn).filter(F.col("consumer_id").isNotNull()), regis,
-                                "consumer_id", "inner", feeds.HOT_CONSUMER_IDS)
+    j = per.join(regis, "consumer_id")
     zip3 = F.when(F.col("zip").rlike(T.ZIP5_OR_ZIP9), F.col("zip").substr(1, 3)).otherwise(F.lit("UNKNOWN"))
-    return s.groupBy(zip3.alias("zip3")).agg(
-        F.countDistinct("consumer_id").alias("consumers"), F.count(F.lit(1)).alias("txn_count"),
-        _money_sum().alias("revenue"))
+    return j.groupBy(zip3.alias("zip3")).agg(
+        F.count(F.lit(1)).alias("consumers"), F.sum("n").cast("bigint").alias("txn_count"),
+        F.sum("rev").cast(MONEY).alias("revenue"))
 
 
 def merchant_category_share_df(store_txn: DataFrame, merchant: DataFrame) -> DataFrame:
@@ -332,11 +342,14 @@ def weekday_hour_sales_df(store_txn: DataFrame) -> DataFrame:
 
 
 def payment_mix_by_segment_df(store_txn: DataFrame, consumer_feed: DataFrame) -> DataFrame:
+    # Counted per (consumer, payment type) first: the join then carries a
+    # handful of rows per consumer, not one per sale.
+    per = feeds.store_sales(store_txn).groupBy("consumer_id", _normalized_payment().alias("payment_type")).agg(
+        F.count(F.lit(1)).alias("n"))
     regis = feeds.registration_rows(consumer_feed).select("consumer_id", "segment")
-    s = feeds.store_sales(store_txn)
-    j = join_splitting_hot_keys(s, regis, "consumer_id", "left", feeds.HOT_CONSUMER_IDS)
-    g = j.groupBy(F.coalesce(T.upper_trim("segment"), F.lit("UNKNOWN")).alias("segment"),
-                  _normalized_payment().alias("payment_type")).agg(F.count(F.lit(1)).alias("txn_count"))
+    j = join_splitting_hot_keys(per, regis, "consumer_id", "left")
+    g = j.groupBy(F.coalesce(T.upper_trim("segment"), F.lit("UNKNOWN")).alias("segment"), "payment_type").agg(
+        F.sum("n").cast("bigint").alias("txn_count"))
     # The window runs over the aggregated (segment, payment type) rows only.
     return g.withColumn("share", (F.col("txn_count") / F.sum("txn_count").over(Window.partitionBy("segment")))
                         .cast("double"))
