@@ -56,3 +56,11 @@ def test_hot_key_split_join_equals_plain_join(spark):
             got = sorted(map(tuple, join_splitting_hot_keys(big, small, "k", how, hot).collect()), key=repr)
             want = sorted(map(tuple, big.join(small, "k", how).collect()), key=repr)
             assert got == want, (how, hot)
+
+
+def test_compact_output_is_one_partition_with_rows_unchanged(spark):
+    from starload.plans import building_blocks
+    root = data_dir("sf0.001")
+    out = building_blocks.compact_output(spark, root)
+    assert building_blocks.has_one_partition(out)
+    assert out.count() == RawTables(spark, root).store_txn.count()
