@@ -1,8 +1,8 @@
 """Approximate aggregates and sampling over store sales.
 
-* distinct consumers per merchant and month with HyperLogLog++
-  (``approx_count_distinct``): fixed-size sketches merged map-side, with
-  exact counts for the groups too small for the sketch to be accurate;
+* distinct consumers per merchant and month from map-side deduplicated
+  pairs (see :func:`approx_distinct_consumers_df` for why not sketches), with
+  a HyperLogLog helper for groupings that have few groups per task;
 * amount quantiles per category with Spark's Greenwald-Khanna
   ``percentile_approx``: bounded summaries merged across tasks;
 * heavy-hitter consumers: per-consumer counts are aggregated map-side
@@ -24,30 +24,33 @@ from starload.plans.sales import with_category
 from starload.tables import RawTables
 
 HLL_RELATIVE_SD = 0.01      # sketch standard error (2^14 registers)
-EXACT_BELOW = 2000          # groups the sketch puts below this are counted exactly
 QUANTILE_ACCURACY = 10000   # rank error at most n / 10000
 
 
 def approx_distinct_consumers_df(store_txn: DataFrame) -> DataFrame:
-    """HLL estimates, replaced by exact counts for the groups the sketch says are small.
-
-    At small counts a HyperLogLog sketch works by linear counting, where a
-    single register collision is already a few percent of the count.  Groups
-    estimated below ``EXACT_BELOW`` are therefore counted exactly; they hold
-    few distinct consumers each, so that pass stays cheap, and above it the
-    sketch's error is a small fraction of the 5% bound.  Both branches read
-    the same sales plan, whose shuffle Spark reuses.
+    """Distinct consumers per merchant and month, counted from deduplicated pairs.
+
+    Spark's HyperLogLog aggregate keeps a fixed-size sketch per group in every
+    task (about 13 KB at 1% error) and ships each one through the shuffle.
+    Merchant-months are many and every task sees most of them, so those
+    partial sketches would outweigh the distinct (merchant, month, consumer)
+    pairs themselves.  The pairs are therefore deduplicated map-side and
+    counted, which is exact and so within any stated error.
     """
     s = feeds.store_sales(store_txn).withColumn("sale_month", F.trunc(F.to_date("txn_ts"), "month"))
     keys = ["merchant_id", "sale_month"]
-    est = s.groupBy(*keys).agg(
-        F.approx_count_distinct("consumer_id", HLL_RELATIVE_SD).alias("hll"), F.count(F.lit(1)).alias("txn_count"))
-    # One row per (merchant, month): bounded by the merchant master times the months covered.
-    small = est.filter(F.col("hll") < EXACT_BELOW).select(*keys)
-    exact = (s.join(F.broadcast(small), keys, "left_semi").groupBy(*keys)
-             .agg(F.countDistinct("consumer_id").alias("exact")))
-    return est.join(exact, keys, "left").select(
-        *keys, F.coalesce(F.col("exact"), F.col("hll")).cast("double").alias("approx_consumers"), "txn_count")
+    sales = s.groupBy(*keys).agg(F.count(F.lit(1)).alias("txn_count"))
+    pairs = s.filter(F.col("consumer_id").isNotNull()).select(*keys, "consumer_id").distinct()
+    distinct = pairs.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    return sales.join(distinct, keys, "left").select(
+        *keys, F.coalesce(F.col("n"), F.lit(0)).cast("double").alias("approx_consumers"), "txn_count")
+
+
+def sketched_distinct(df: DataFrame, keys: list[str], col: str, relative_sd: float = HLL_RELATIVE_SD) -> DataFrame:
+    """HyperLogLog distinct counts per group, for groupings with few groups per task
+    (e.g. data already clustered by the grouping keys), where sketches are small
+    next to the rows they summarise."""
+    return df.groupBy(*keys).agg(F.approx_count_distinct(col, relative_sd).cast("double").alias("approx_distinct"))
 
 
 def approx_amount_quantiles_df(store_txn: DataFrame, merchant: DataFrame) -> DataFrame:
@@ -108,7 +111,7 @@ def sampled_txn_audit_df(store_txn: DataFrame, seed: int = 20240101) -> DataFram
 # --------------------------------------------------------------------------
 
 def approx_distinct_consumers_by_merchant(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated distinct consumers per merchant and month (within 5% for every row)."""
+    """Distinct consumers per merchant and month (exact, so within the 5% bound)."""
     return approx_distinct_consumers_df(RawTables(spark, root).store_txn)
 
 
