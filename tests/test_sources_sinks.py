@@ -135,3 +135,21 @@ def test_read_staged_one_date_prunes_partitions(spark, scratch):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(ins_ts" in plan and df.count() == 3
     assert {r.ins_ts for r in df.collect()} == {dt.date(2024, 1, 2)}
+
+
+def test_catalog_warehouse_replaces_tables(spark):
+    from starload.sources.warehouse import CatalogWarehouse
+    wh = CatalogWarehouse(spark)
+    name = f"wh_{uuid.uuid4().hex[:8]}"
+    wh.overwrite(spark.range(6), name)
+    wh.overwrite(spark.range(2), name)
+    assert wh.exists(name) and wh.table(name).count() == 2
+    with pytest.raises(SelfOverwriteError):
+        wh.overwrite(wh.table(name), name)
+
+
+def test_remote_delimited_reads_a_uri(spark, scratch):
+    # A small pipe file made up for the test, read through a file-system URI.
+    _write(f"{scratch}/remote/feed/a.psv", "a|b\n1|x\n2|\n")
+    df = files.read_remote_delimited(spark, f"file://{scratch}/remote", "feed")
+    assert sorted(tuple(r) for r in df.collect()) == [("1", "x"), ("2", None)]
