@@ -2,7 +2,7 @@
 
 Every report starts from the typed feed views in :mod:`starload.plans.feeds`
 (current store versions, store sales, online orders, registrations).  The
-merchant master is small by contract (at most a few thousand stores), so it
+merchant master is small (a store master holds a few thousand stores at most), so it
 is broadcast to the sales instead of shuffling the sales to meet it.
 """
 
