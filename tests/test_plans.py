@@ -64,3 +64,13 @@ def test_compact_output_is_one_partition_with_rows_unchanged(spark):
     out = building_blocks.compact_output(spark, root)
     assert building_blocks.has_one_partition(out)
     assert out.count() == RawTables(spark, root).store_txn.count()
+
+
+def test_hot_consumer_rows_meet_the_dimension_by_broadcast(spark):
+    rows = spark.createDataFrame([("SB", i, feeds.GUEST_CONSUMER_ID if i % 3 else i) for i in range(30)],
+                                 "source string, txn_id long, consumer_id long")
+    dim = spark.createDataFrame([(feeds.GUEST_CONSUMER_ID, "guest"), (3, "k3")], "consumer_id long, regis_key string")
+    linked = star.link_regis_key(rows, dim)
+    assert "BroadcastHashJoin" in _plan(linked)
+    got = {r.txn_id: r.regis_key for r in linked.collect()}
+    assert got[1] == "guest" and got[3] == "k3" and got[6] is None
