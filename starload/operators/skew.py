@@ -45,3 +45,21 @@ def join_splitting_hot_keys(big: DataFrame, small: DataFrame, key: str, how: str
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def frequent_keys(df: DataFrame, key: str, min_share: float = 0.01, fraction: float = 0.01,
+                  seed: int = 17, limit: int = 100) -> list:
+    """Keys holding at least ``min_share`` of a seeded sample of ``df``'s rows.
+
+    Only the key column of a ``fraction`` sample is read and counted, and at
+    most ``limit`` keys come back (no more than 1 / ``min_share`` can qualify),
+    so the list is small enough to drive a broadcast.  Keys it misses simply
+    take the ordinary shuffle join.
+    """
+    sample = df.select(key).sample(fraction=fraction, seed=seed).filter(F.col(key).isNotNull())
+    counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    if total == 0:
+        return []
+    rows = counts.filter(F.col("n") >= F.lit(min_share * total)).orderBy(F.col("n").desc()).limit(limit).collect()
+    return [r[0] for r in rows]

@@ -25,7 +25,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 
 from starload.functions import text as T
 from starload.functions.keys import surrogate_key
-from starload.operators.skew import join_splitting_hot_keys
+from starload.operators.skew import frequent_keys, join_splitting_hot_keys
 from starload.operators.transforms import resolve_load_date, sql_transform
 from starload.plans import feeds
 from starload.session import path_exists
@@ -106,21 +106,26 @@ def fact_rows(sb: DataFrame | None, ol: DataFrame | None) -> DataFrame:
     return out
 
 
-def link_regis_key(rows: DataFrame, regis_dim: DataFrame) -> DataFrame:
+def link_regis_key(rows: DataFrame, regis_dim: DataFrame, hot_keys=feeds.HOT_CONSUMER_IDS) -> DataFrame:
     """Attach the stored ``regis_key`` for each row's consumer (NULL if none).
 
-    Rows without a consumer id skip the join, and the guest account's rows
-    meet its single dimension row through a broadcast, so neither piles up
-    in one shuffle partition.
+    Rows without a consumer id skip the join, and the rows of hot consumers
+    (the guest account and any ``hot_keys``) meet their few dimension rows
+    through a broadcast, so neither piles up in one shuffle partition.
     """
     dim = regis_dim.select("consumer_id", "regis_key")
-    return join_splitting_hot_keys(rows, dim, "consumer_id", "left", feeds.HOT_CONSUMER_IDS)
+    return join_splitting_hot_keys(rows, dim, "consumer_id", "left", tuple(hot_keys))
 
 
 def build_txn_fact(inputs: Mapping[str, DataFrame], load_date: _dt.date,
                    key_mode: str = "hash") -> DataFrame:
     rows = fact_rows(inputs.get("SB"), inputs.get("OL"))
-    linked = link_regis_key(rows, inputs["REGIS_DIM"])
+    # Consumers holding 1% or more of the store rows, found from a sample of
+    # the staged feed's consumer column, join by broadcast as well.
+    hot = set(feeds.HOT_CONSUMER_IDS)
+    if "SB" in inputs:
+        hot.update(frequent_keys(inputs["SB"], "consumer_id"))
+    linked = link_regis_key(rows, inputs["REGIS_DIM"], sorted(hot))
     return linked.select(
         surrogate_key(key_mode, "RTL_TXN_FACT", "source", "txn_id").alias("txn_key"),
         "regis_key", "source", "txn_id", "consumer_id", "merchant_id", "txn_date",

@@ -74,3 +74,9 @@ def test_hot_consumer_rows_meet_the_dimension_by_broadcast(spark):
     assert "BroadcastHashJoin" in _plan(linked)
     got = {r.txn_id: r.regis_key for r in linked.collect()}
     assert got[1] == "guest" and got[3] == "k3" and got[6] is None
+
+
+def test_frequent_keys_finds_a_hot_key(spark):
+    from starload.operators.skew import frequent_keys
+    df = spark.range(20000).selectExpr("CASE WHEN id % 3 = 0 THEN 42 ELSE id END AS k")
+    assert frequent_keys(df, "k", min_share=0.05, fraction=0.2) == [42]
