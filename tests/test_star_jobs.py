@@ -74,3 +74,18 @@ def test_sql_defined_target_with_fn_uuid(spark, scratch):
     out = wh.table("SEGMENTS")
     assert out.select("seg_key").distinct().count() == out.count() == out.select("segment").distinct().count()
     assert out.filter(~F.col("seg_key").rlike("^[0-9a-f]{8}-[0-9a-f]{4}-")).count() == 0
+
+
+def test_stage_new_files_reruns_stage_each_file_once(spark, scratch):
+    raw = mart.RawTables(spark, data_dir("sf0.001"))
+    start = dt.datetime(1970, 1, 1)
+    due = staging.stage_new_files(spark, raw.online_lines, raw.feed_manifest, scratch, start, f"{scratch}/ctl")
+    files = {r.file_name for r in due.collect()}
+    staged = spark.read.parquet(f"{scratch}/OL").count()
+    assert files and staged == sum(r.data_rows for r in due.collect())
+    # A rerun from the old checkpoint rewrites the same files: nothing is doubled.
+    staging.stage_new_files(spark, raw.online_lines, raw.feed_manifest, scratch, start, f"{scratch}/ctl").collect()
+    assert spark.read.parquet(f"{scratch}/OL").count() == staged
+    # From the advanced checkpoint nothing is due.
+    advanced = spark.read.parquet(f"{scratch}/ctl/checkpoint").first()[0]
+    assert staging.stage_new_files(spark, raw.online_lines, raw.feed_manifest, scratch, advanced).count() == 0
