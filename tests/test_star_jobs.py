@@ -89,3 +89,27 @@ def test_stage_new_files_reruns_stage_each_file_once(spark, scratch):
     # From the advanced checkpoint nothing is due.
     advanced = spark.read.parquet(f"{scratch}/ctl/checkpoint").first()[0]
     assert staging.stage_new_files(spark, raw.online_lines, raw.feed_manifest, scratch, advanced).count() == 0
+
+
+def test_history_staging_is_order_independent(spark, scratch):
+    lines = mart.RawTables(spark, data_dir("sf0.001")).online_lines
+    dates = sorted({r[0] for r in staging.online_data_lines(lines).select("file_date").distinct().collect()})
+    half = len(dates) // 2
+    runs = {"forward": [dates[:half], dates[half:]], "backward": [dates[half:], dates[:half], dates[:1]]}
+    results = {}
+    for name, plan in runs.items():
+        for part in plan:
+            staging.stage_ol_by_file_date(lines, f"{scratch}/{name}", part)
+        df = spark.read.parquet(f"{scratch}/{name}/OL").select(*staging.OL_FIELDS, "ins_ts")
+        results[name] = sorted(map(tuple, df.collect()), key=repr)
+    assert results["forward"] == results["backward"]
+    assert len(results["forward"]) == staging.online_data_lines(lines).count()
+
+
+def test_one_load_date_reads_one_partition(spark, scratch):
+    lines = mart.RawTables(spark, data_dir("sf0.001")).online_lines
+    staging.stage_ol_by_file_date(lines, scratch)
+    one = mart.read_staged(spark, scratch, "OL", load_date="2024-01-01")
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(ins_ts" in plan
+    assert {r.ins_ts for r in one.collect()} <= {dt.date(2024, 1, 1)}
