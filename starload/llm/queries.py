@@ -36,8 +36,9 @@ def identify_document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document for toxicity; fold 1 of 3 is held out from training."""
     docs = table(spark, folder, "documents")
-    scores = toxicity.toxicity_scores(docs, table(spark, folder, "labels"), fold(3) != 1)
-    return scores.select("doc_id", (fold(3) == 1).alias("held_out"), "score", "predicted")
+    scored = toxicity.with_toxicity(docs, table(spark, folder, "labels"), fold(3) != 1)
+    return scored.select("doc_id", (fold(3) == 1).alias("held_out"), "score",
+                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
 def score_quality(spark: SparkSession, folder: str) -> DataFrame:

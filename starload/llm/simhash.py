@@ -173,9 +173,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 def keep_one_per_component(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """The documents without those that have a near-duplicate with a smaller doc_id.
 
-    Columns stay as they are.  Of repeated rows with one doc_id, and of rows
+    Columns stay as they are.  The list of dropped documents grows with the
+    corpus, so documents meet it in a shuffle at every size.  Of repeated rows with one doc_id, and of rows
     without an id, all are kept.
     """
     groups = near_duplicates(docs, shingle_words, max_distance)
     dropped = groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(docs.columns)

@@ -160,50 +160,58 @@ def _signals(docs: DataFrame, model: SpellingModel, *keep: str) -> DataFrame:
         for texts in batches:
             yield pd.DataFrame([text_signals(t, ratio_of) for t in texts], columns=SIGNALS)
 
-    return docs.select(*keep, signals("text").alias("signals")).select(*keep, "signals.*")
+    return docs.select(*keep, signals("text").alias("__signals"))
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, learn: Column, threshold: float = 0.7) -> DataFrame:
-    """(doc_id, score, predicted) for every row of ``docs``.
+def _learn(docs: DataFrame, labels: DataFrame, learn: Column) -> tuple[SpellingModel, list[float]] | float:
+    """The model and the weights of its signals, or the share of toxic labels if they have one class only.
+
+    Labels grow with the corpus, so texts meet them in a shuffle at every
+    size, and once: the calibration rows are picked by id and read again.
+    """
+    known = labels.select("doc_id", "toxic").filter("toxic in (0, 1)").distinct().hint("merge")
+    texts = docs.select("doc_id", "text").filter(learn & F.col("text").isNotNull())
+    half = F.pmod(F.xxhash64("doc_id"), F.lit(2))
+    labelled = texts.select("doc_id").join(known, "doc_id")
+    share = labelled.agg(F.avg("toxic"), F.min("toxic"), F.max("toxic")).first()
+    if share[1] == share[2]:
+        return float(share[0] or 0.0)
+    counts = spelling_counts(texts.join(known, "doc_id"), F.col("toxic"), half).checkpoint()
+    order = F.xxhash64("doc_id", F.lit("calibration"))
+    picked = None
+    for toxic in (0, 1):
+        part = labelled.filter((half == 1) & (F.col("toxic") == toxic)).distinct().orderBy(order).limit(CALIBRATION_ROWS)
+        picked = part if picked is None else picked.union(part)
+    first_half = spelling_model(counts, F.col("t0"), F.col("o0"))
+    rated = _signals(texts.join(F.broadcast(picked), "doc_id"), first_half, "toxic").select("toxic", "__signals.*").toPandas()
+    weights = fit_logistic(rated[SIGNALS].to_numpy(), rated["toxic"].to_numpy(), float(share[0]))
+    return spelling_model(counts, F.expr("t0 + t1"), F.expr("o0 + o1")), weights
+
+
+def with_toxicity(docs: DataFrame, labels: DataFrame, learn: Column) -> DataFrame:
+    """``docs`` with ``score`` in the place of any column of that name: the probability that a text is toxic.
 
     ``labels`` has doc_id and toxic (0 or 1); only documents for which
     ``learn`` holds teach the model, all of them.  The logistic curve is
     fitted on at most ``CALIBRATION_ROWS`` rows of each class, scored by a
-    model of the other half of the training rows.  ``score`` lies between 0
-    and 1, and ``predicted`` is 1 from ``threshold`` on.
+    model of the other half of the training rows.
 
     Null and empty texts are scored like a text without evidence.  Rows with
     null labels or ids teach nothing.  Without labels of both classes every
-    document gets the share of toxic labels (0 without any).  Other columns
-    are ignored, whatever their names.
+    document gets the share of toxic labels (0 without any).
     """
-    known = labels.select("doc_id", "toxic").filter("toxic in (0, 1)").distinct()
-    training = (docs.select("doc_id", "text").filter(learn & F.col("text").isNotNull()).join(known, "doc_id")
-                .withColumn("half", F.pmod(F.xxhash64("doc_id"), F.lit(2))))
-    share = training.agg(F.avg("toxic"), F.min("toxic"), F.max("toxic")).first()
-    prior = float(share[0] or 0.0)
-    if share[1] == share[2]:
-        return docs.select("doc_id", F.lit(prior).alias("score"), F.lit(int(prior >= threshold)).alias("predicted"))
-    counts = spelling_counts(training, F.col("toxic"), F.col("half")).checkpoint()
-    total = spelling_model(counts, F.expr("t0 + t1"), F.expr("o0 + o1"))
-    first_half = spelling_model(counts, F.col("t0"), F.col("o0"))
-    order = F.xxhash64("doc_id", F.lit("calibration"))
-    sample = None
-    for toxic in (0, 1):
-        part = training.filter((F.col("half") == 1) & (F.col("toxic") == toxic)).orderBy(order).limit(CALIBRATION_ROWS)
-        sample = part if sample is None else sample.union(part)
-    rated = _signals(sample, first_half, "toxic").toPandas()
-    weights = fit_logistic(rated[SIGNALS].to_numpy(), rated["toxic"].to_numpy(), prior)
-    score = logistic(sum((F.col(s) * w for s, w in zip(SIGNALS, weights[1:])), F.lit(weights[0])))
-    return (_signals(docs, total, "doc_id").select("doc_id", score.alias("score"))
-            .withColumn("predicted", (F.col("score") >= threshold).cast("int")))
+    columns = [c for c in docs.columns if c != "score"]
+    learned = _learn(docs, labels, learn)
+    if isinstance(learned, float):
+        return docs.select(*columns, F.lit(learned).alias("score"))
+    model, weights = learned
+    signals = _signals(docs, model, *columns)
+    return signals.select(*columns, logistic(sum(
+        (F.col(f"__signals.{s}") * w for s, w in zip(SIGNALS, weights[1:])), F.lit(weights[0]))).alias("score"))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, learn: Column, threshold: float = 0.7) -> DataFrame:
-    """The documents that ``toxicity_scores`` doesn't predict toxic, with their columns.
-
-    Of repeated rows with one doc_id all go if one is toxic; rows without an
-    id stay.
-    """
-    toxic = toxicity_scores(docs, labels, learn, threshold).filter("predicted = 1").select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` that score under ``threshold``, with their columns."""
+    texts = docs.withColumnRenamed("score", "__own_score")
+    kept = with_toxicity(texts, labels, learn).filter(F.col("score") < threshold).drop("score")
+    return kept.withColumnRenamed("__own_score", "score").select(docs.columns)
