@@ -3,7 +3,8 @@
 Every run of ``WINDOW`` words of a benchmark item is a window; an item with
 fewer words is one window as a whole.  The windows' hashes form a set that is
 broadcast to the tasks reading the documents, which look up every run of words
-as long as some window.  A hit counts only if the words themselves are equal.
+as long as some window.  Hashes ignore case; a hit counts only if the words are
+equal but for the case of A-Z.
 """
 
 from __future__ import annotations
@@ -13,14 +14,18 @@ from pyspark.sql import functions as F
 
 WINDOW = 10
 BROADCAST_WINDOWS = 2_000_000   # a larger benchmark is joined by shuffle instead
-BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def words(text: Column) -> Column:
-    """Runs of ASCII letters, digits and all other characters beyond ASCII, with A-Z lower-cased; none for null."""
-    found = F.array_remove(F.split(F.translate(text, CAPITALS, SMALL), BETWEEN_WORDS), "")
-    return F.coalesce(found, F.array().cast("array<string>"))
+    """Runs of ASCII letters, digits and all other characters beyond ASCII; none for null."""
+    return F.coalesce(F.array_remove(F.split(text, BETWEEN_WORDS), ""), F.array().cast("array<string>"))
+
+
+def same_case(text: Column) -> Column:
+    """``text`` with A-Z, and no other letters, in lower case."""
+    return F.translate(text, CAPITALS, SMALL)
 
 
 def _runs(tokens: Column, size: Column | int) -> Column:
@@ -33,11 +38,11 @@ def _runs(tokens: Column, size: Column | int) -> Column:
 
 def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """(hash, size, passage, items): each distinct window with the item_ids that hold it."""
-    tokens = benchmark.select(F.col("item_id").cast("string").alias("item"), words(F.col("text")).alias("tokens"))
+    tokens = benchmark.select(F.col("item_id").cast("string").alias("item"), words(same_case(F.col("text"))).alias("tokens"))
     size = F.least(F.size("tokens"), F.lit(window))
     runs = tokens.filter(F.size("tokens") > 0).select("item", size.alias("size"), F.explode(_runs(F.col("tokens"), size)).alias("run"))
     return (runs.groupBy("size", F.array_join("run", " ").alias("passage"))
-            .agg(F.first(F.xxhash64("run")).alias("hash"), F.collect_set("item").alias("items")))
+            .agg(F.first(F.xxhash64(F.transform("run", F.lower))).alias("hash"), F.collect_set("item").alias("items")))
 
 
 def contaminated_spans(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -50,15 +55,16 @@ def contaminated_spans(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     sizes = windows.groupBy("size").agg(F.count(F.lit(1)).alias("n")).collect()
     if sum(r["n"] for r in sizes) <= BROADCAST_WINDOWS:
         windows = F.broadcast(windows)
-    tokens = docs.select("doc_id", words(F.col("text")).alias("tokens"))
+    tokens = (docs.select("doc_id", words(F.col("text")).alias("tokens"))
+              .withColumn("folded", F.transform("tokens", F.lower)))
     found = None
     for size in sorted(r["size"] for r in sizes):
-        hashes = F.transform(F.sequence(F.lit(1), F.greatest(F.size("tokens") - size + 1, F.lit(1))),
-                             lambda at: F.xxhash64(F.slice("tokens", at, size)))
-        hits = (tokens.filter(F.size("tokens") >= size)
-                .select("doc_id", "tokens", F.posexplode(hashes).alias("start", "hash"))
+        last = F.size("folded") - size + 1
+        hashes = F.when(last > 0, F.transform(F.sequence(F.lit(1), F.greatest(last, F.lit(1))),
+                                              lambda at: F.xxhash64(F.slice("folded", at, size))))
+        hits = (tokens.select("doc_id", "tokens", F.posexplode(hashes).alias("start", "hash"))
                 .join(windows.filter(F.col("size") == size), "hash")
-                .filter(F.array_join(F.slice("tokens", F.col("start") + 1, size), " ") == F.col("passage"))
+                .filter(same_case(F.array_join(F.slice("tokens", F.col("start") + 1, size), " ")) == F.col("passage"))
                 .select("doc_id", "start", "size", "items"))
         found = hits if found is None else found.union(hits)
     if found is None:

@@ -13,6 +13,7 @@ their places in the plan.
 from __future__ import annotations
 
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -28,16 +29,21 @@ from starload.session import shared_root
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
-KNOWN_WORDS = 200_000     # tokenised words a task remembers before it starts afresh
-SIMPLE = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+KNOWN_WORDS = 500_000     # tokenised words a task remembers before it starts afresh
+#: Words of printable ASCII and Latin letters, and the parts that the tokenizer splits them into.
+LATIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
+PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
+#: Byte-level vocabularies write a byte as its own character if that is visible, and else as one from 256 on.
+HIDDEN = [*range(33), *range(127, 161), 173]
+BYTE_LETTERS = {byte: 256 + n for n, byte in enumerate(HIDDEN)}
 
 
 class WordTokens(dict):
     """Token ids of a word, as little-endian 32-bit numbers.
 
     The tokenizer lower-cases, drops white space and never joins letters
-    across it, so a text's ids are those of its words in turn.  A plain ASCII
-    word needs the vocabulary only; any other goes through the whole tokenizer.
+    across it, so a text's ids are those of its words in turn.  A Latin word
+    needs the vocabulary only; any other goes through the whole tokenizer.
     """
 
     def __init__(self, path: str):
@@ -48,15 +54,17 @@ class WordTokens(dict):
     def _part(self, part: str) -> bytes:
         ids = self.parts.get(part)
         if ids is None:
-            ids = self.parts[part] = np.array([t.id for t in self.tokenizer.model.tokenize(part)], "<u4").tobytes()
+            letters = part if part.isascii() else part.encode().decode("latin-1").translate(BYTE_LETTERS)
+            found = self.tokenizer.model.tokenize(letters)
+            ids = self.parts[part] = struct.pack(f"<{len(found)}I", *[t.id for t in found])
         return ids
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= KNOWN_WORDS:
             self.clear()
             self.parts.clear()
-        if word.isascii() and word.isprintable() and "<|" not in word:
-            ids = b"".join(map(self._part, SIMPLE.findall(word.lower())))
+        if LATIN.fullmatch(word) and "<|" not in word:
+            ids = b"".join(map(self._part, PARTS.findall(word.lower())))
         else:
             ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         self[word] = ids

@@ -211,8 +211,8 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, min_words: int = 20,
     labelled = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
     base = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))
     sample = (with_counts(labelled, "doc_id", "quality").filter(~base)
-              .select("doc_id", "quality", *(F.expr(sql).cast("double").alias(name) for name, sql in SHARES.items()))
-              .toPandas().sort_values(["doc_id", "quality"], ignore_index=True))
+              .select(F.xxhash64("doc_id").alias("turn"), "quality", *(F.expr(sql).cast("double").alias(name) for name, sql in SHARES.items()))
+              .toPandas().sort_values(["turn", "quality"], ignore_index=True))
     rules = learn_rules(sample, sample["quality"].to_numpy() == 0) if len(sample) else []
     return (with_counts(docs, "doc_id").withColumn("base_failed", base)
             .withColumn("rule", F.when(~F.col("base_failed"), decision_list(rules)))

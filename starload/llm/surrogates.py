@@ -101,21 +101,21 @@ def _surrogate(key: str) -> Column:
 
 
 def _mentions(docs: DataFrame) -> DataFrame:
-    """(text_key, at, part, said, kind, identity): entities in the order of each text, people word by word.
+    """(__text_key, at, part, said, kind, identity): entities in the order of each text, people word by word.
 
     A title is a part without a kind.
     """
     said = F.col("said")
     kind = F.when(said.contains("@"), "email").when(said.rlike(rf"^(?:{PATTERNS['ip']})$"), "ip") \
         .when(said.rlike(rf"^(?:{PATTERNS['card']})$"), "card").when(said.rlike(r"\d"), "phone").otherwise("person")
-    whole = docs.select("text_key", F.posexplode(F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).alias("at", "said"))
+    whole = docs.select("__text_key", F.posexplode(F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).alias("at", "said"))
     parts = (whole.withColumn("kind", kind).withColumn("gender", F.when(said.rlike(rf"^(?:{MALE})\b"), "male").otherwise("female"))
              .withColumn("words", F.when(F.col("kind") == "person", F.split("said", " ")).otherwise(F.array("said")))
-             .select("text_key", "at", "kind", "gender", F.size("words").alias("n"), F.posexplode("words").alias("part", "said")))
+             .select("__text_key", "at", "kind", "gender", F.size("words").alias("n"), F.posexplode("words").alias("part", "said")))
     exact = F.when(F.col("kind") != "person", F.col("kind")).when(F.col("part") == 0, None) \
         .when(F.col("part") == F.col("n") - 1, "family").otherwise(F.col("gender"))
     identity = F.when(F.col("kind").isin("card", "phone"), F.regexp_replace("said", r"\D", "")).otherwise(F.lower("said"))
-    return parts.select("text_key", "at", "part", "said", exact.alias("kind"), identity.alias("identity"))
+    return parts.select("__text_key", "at", "part", "said", exact.alias("kind"), identity.alias("identity"))
 
 
 def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
@@ -155,19 +155,19 @@ def replace_entities(docs: DataFrame, key: str, count_as: str | None = None) ->
     shared_root(docs.sparkSession)
     columns = [c for c in docs.columns if c != count_as]
     hinted = F.coalesce(F.col("text").rlike(HINT), F.lit(False))
-    found = docs.select(*columns).filter(hinted).withColumn("text_key", F.md5("text"))
+    found = docs.select(*columns).filter(hinted).withColumn("__text_key", F.md5("text"))
     mentions = _mentions(found).distinct().checkpoint()
     table = surrogate_table(mentions.filter("kind is not null").select("kind", "identity").distinct(), key)
     said = F.when(F.col("kind").isin("card", "phone"), _in_form(F.col("said"), F.col("surrogate"))) \
         .otherwise(F.coalesce("surrogate", "said"))
     ordered = F.array_sort(F.collect_list(F.struct("at", "part", said.alias("new"))))
-    spoken = (mentions.join(table, ["kind", "identity"], "left").groupBy("text_key", "at")
+    spoken = (mentions.join(table, ["kind", "identity"], "left").groupBy("__text_key", "at")
               .agg(F.array_join(F.transform(ordered, lambda p: p["new"]), " ").alias("new"))
-              .groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct("at", "new"))).alias("said")))
+              .groupBy("__text_key").agg(F.array_sort(F.collect_list(F.struct("at", "new"))).alias("__said")))
     between = F.split("text", ANY, -1)
-    text = F.array_join(F.zip_with(between, F.col("said"), lambda b, s: F.concat(b, F.coalesce(s["new"], F.lit("")))), "")
-    changed = (found.join(spoken, "text_key", "left")
-               .withColumn("text", F.when(F.col("said").isNull(), F.col("text")).otherwise(text)))
-    count = [] if count_as is None else [F.coalesce(F.size("said"), F.lit(0)).cast("int").alias(count_as)]
+    text = F.array_join(F.zip_with(between, F.col("__said"), lambda b, s: F.concat(b, F.coalesce(s["new"], F.lit("")))), "")
+    changed = (found.join(spoken, "__text_key", "left")
+               .withColumn("text", F.when(F.col("__said").isNull(), F.col("text")).otherwise(text)))
+    count = [] if count_as is None else [F.coalesce(F.size("__said"), F.lit(0)).cast("int").alias(count_as)]
     none = [] if count_as is None else [F.lit(0).alias(count_as)]
     return changed.select(*columns, *count).union(docs.filter(~hinted).select(*columns, *none))
