@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 # the caller prepends to the line.
 _FIELD_AFTER_PIPE = r'\|((?:[^|"]|"[^"]*(?:"|$))*)'
 
-ALL_DIGITS = r"^[0-9]+$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-PLAIN_AMOUNT = r"^-?[0-9]+(\.[0-9]{1,2})?$"
-FIVE_DIGITS = r"^[0-9]{5}$"
-ZIP5_OR_ZIP9 = r"^[0-9]{5}(-[0-9]{4})?$"
+ALL_DIGITS = r"^[0-9]+\z"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+PLAIN_AMOUNT = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
+FIVE_DIGITS = r"^[0-9]{5}\z"
+ZIP5_OR_ZIP9 = r"^[0-9]{5}(-[0-9]{4})?\z"
 
 
 def _col(c: Column | str) -> Column:

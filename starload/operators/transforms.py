@@ -81,12 +81,16 @@ def sql_transform(spark: SparkSession, inputs: Mapping[str, DataFrame], sql: str
     """Bind each input under its view name and evaluate ``sql`` over them.
 
     ``FN_UUID()`` is available to the SQL.  The views are temporary and
-    belong to this call; each call re-binds its own names.
+    are dropped once the SQL is bound to their rows.
     """
     register_fn_uuid(spark)
     for name, df in inputs.items():
         df.createOrReplaceTempView(name)
-    return spark.sql(sql)
+    try:
+        return spark.sql(sql)
+    finally:
+        for name in inputs:
+            spark.catalog.dropTempView(name)
 
 
 def compact(df: DataFrame, partitions: int = 1, shuffle: bool = False) -> DataFrame:

@@ -53,7 +53,9 @@ FROM (
   SELECT coalesce(upper(trim(m.category)), 'UNKNOWN') AS category,
          trunc(to_date(s.txn_ts), 'MM') AS sale_month,
          CAST(sum(s.amount) AS DECIMAL(28,2)) AS revenue, count(*) AS txn_count
-  FROM (SELECT * FROM SB WHERE status = 'COMPLETED' AND amount IS NOT NULL) s
+  FROM (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY updated_at DESC) AS version FROM SB) v
+    WHERE version = 1 AND status = 'COMPLETED' AND amount IS NOT NULL) s
   LEFT JOIN MERCHANT m ON s.merchant_id = m.merchant_id
   GROUP BY 1, 2) t
 """
@@ -96,7 +98,9 @@ FROM (
   SELECT coalesce(upper(trim(m.category)), 'UNKNOWN') AS category,
          date_trunc('month', s.txn_ts)::DATE AS sale_month,
          sum(s.amount) AS revenue, count(*) AS txn_count
-  FROM (SELECT * FROM store_txn WHERE status = 'COMPLETED' AND amount IS NOT NULL) s
+  FROM (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY updated_at DESC) AS version FROM store_txn) v
+    WHERE version = 1 AND status = 'COMPLETED' AND amount IS NOT NULL) s
   LEFT JOIN merchant m ON s.merchant_id = m.merchant_id
   GROUP BY 1, 2) t"""
 

@@ -6,7 +6,6 @@ uses Spark ML, which trains on the distributed feature table.
 from __future__ import annotations
 
 import datetime as _dt
-import math
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
@@ -40,8 +39,12 @@ def rfm_features(store_txn: DataFrame) -> DataFrame:
         (F.datediff(F.lit(REFERENCE_DATE).cast("date"), "last_sale") / 366.0).alias("x3"))
 
 
+def _distances(centers: list[tuple[float, float, float]]) -> list[F.Column]:
+    return [sum((F.col(f"x{j + 1}") - F.lit(c[j])) ** 2 for j in range(3)) for c in centers]
+
+
 def _nearest(centers: list[tuple[float, float, float]]) -> F.Column:
-    dist = [sum((F.col(f"x{j + 1}") - F.lit(c[j])) ** 2 for j in range(3)) for c in centers]
+    dist = _distances(centers)
     best = F.lit(0)
     best_d = dist[0]
     for i in range(1, len(dist)):
@@ -51,7 +54,7 @@ def _nearest(centers: list[tuple[float, float, float]]) -> F.Column:
     return best
 
 
-def kmeans_segments_df(store_txn: DataFrame, k: int = 5, seed: int = 7, max_rounds: int = 50) -> DataFrame:
+def kmeans_segments_df(store_txn: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     """Consumers clustered on (x1, x2, x3), with centroids that are exactly the
     means of their members and every member nearest to its own centroid.
 
@@ -66,14 +69,18 @@ def kmeans_segments_df(store_txn: DataFrame, k: int = 5, seed: int = 7, max_roun
     model = KMeans(k=k, seed=seed, featuresCol="f", maxIter=50).fit(
         VectorAssembler(inputCols=["x1", "x2", "x3"], outputCol="f").transform(feats))
     centers = [tuple(float(v) for v in c) for c in model.clusterCenters()]
-    for _ in range(max_rounds):
-        assigned = feats.withColumn("cluster", _nearest(centers))
-        means = (assigned.groupBy("cluster").agg(F.avg("x1"), F.avg("x2"), F.avg("x3"))
-                 .orderBy("cluster").collect())  # at most k rows
-        new = [tuple(float(v) for v in r[1:]) for r in means]
-        if len(new) == len(centers) and all(
-                math.isclose(a, b, rel_tol=0, abs_tol=1e-12) for c, d in zip(new, centers) for a, b in zip(c, d)):
-            break
+    while True:
+        means = {r["cluster"]: tuple(r[1:]) for r in feats.withColumn("cluster", _nearest(centers))
+                 .groupBy("cluster").agg(F.avg("x1"), F.avg("x2"), F.avg("x3")).collect()}  # at most k rows
+        new = list(means.values())
+        while len(new) < k:  # an emptied cluster restarts at the consumer farthest from every centre
+            away = F.least(*gaps) if len(gaps := _distances(new)) > 1 else gaps[0]
+            new.append(tuple(feats.orderBy(away.desc(), "x1", "x2", "x3").select("x1", "x2", "x3").first()))
+        if len(means) == k:
+            new = [means[i] for i in range(k)]
+            if feats.filter(_nearest(new) != _nearest(centers)).isEmpty():
+                centers = new
+                break
         centers = new
     assigned = feats.withColumn("cluster", _nearest(centers))
     cent = assigned.groupBy("cluster").agg(F.avg("x1").alias("c1"), F.avg("x2").alias("c2"), F.avg("x3").alias("c3"))

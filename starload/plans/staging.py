@@ -173,9 +173,11 @@ def stage_new_files(spark: SparkSession, lines: DataFrame, manifest: DataFrame,
         write_staged(due_lines.select(*OL_FIELDS, "line_no", F.col("file_date").alias("ins_ts"), "file_name"),
                      staging_root, "OL", keep_history=True, sub_partitions=("file_name",))
     if checkpoint_path is not None:
-        # Written only after the staging write has committed.
-        report.agg(F.max("first_landed").alias("checkpoint")).write.mode("overwrite").parquet(
-            f"{checkpoint_path}/checkpoint")
+        # Written only after the staging write has committed; a run with
+        # nothing due keeps the checkpoint of the run before.
+        if not report.isEmpty():
+            report.agg(F.max("first_landed").alias("checkpoint")).write.mode("overwrite").parquet(
+                f"{checkpoint_path}/checkpoint")
         announced_not_landed(lines, manifest).write.mode("overwrite").parquet(f"{checkpoint_path}/not_landed")
     return report
 

@@ -3,12 +3,13 @@
 Staged datasets, warehouse tables and stream checkpoints must live on storage
 every executor can reach.  The cluster names that place in
 ``spark.checkpoint.dir``; a run takes a fresh folder below it.  Only when the
-setting is missing (a laptop or a unit test) is a private temporary folder
-created and registered as the checkpoint directory.
+setting is missing and Spark runs in one process (a laptop or a unit test) is
+a temporary folder used instead; on a cluster a missing setting is an error.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -18,8 +19,9 @@ from pyspark.sql import SparkSession
 def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[[^]]*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="starload-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
