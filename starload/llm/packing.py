@@ -29,7 +29,7 @@ from starload.session import shared_root
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
-KNOWN_WORDS = 500_000     # tokenised words a task remembers before it starts afresh
+KNOWN_WORDS = 1_000_000   # tokenised words a task remembers before it starts afresh
 #: Words of printable ASCII and Latin letters, and the parts that the tokenizer splits them into.
 LATIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
 PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
