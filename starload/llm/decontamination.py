@@ -62,9 +62,12 @@ def contaminated_spans(docs: DataFrame, benchmark: DataFrame, window: int = WIND
         last = F.size("folded") - size + 1
         hashes = F.when(last > 0, F.transform(F.sequence(F.lit(1), F.greatest(last, F.lit(1))),
                                               lambda at: F.xxhash64(F.slice("folded", at, size))))
+        # Both have ``size`` words, so this prefix is the whole passage.  An equality would become a key of the
+        # join, and Spark would write out every window of a document instead of the few whose hash is found.
+        said = F.concat(same_case(F.array_join(F.slice("tokens", F.col("start") + 1, size), " ")), F.lit(" "))
         hits = (tokens.select("doc_id", "tokens", F.posexplode(hashes).alias("start", "hash"))
                 .join(windows.filter(F.col("size") == size), "hash")
-                .filter(same_case(F.array_join(F.slice("tokens", F.col("start") + 1, size), " ")) == F.col("passage"))
+                .filter(F.startswith(said, F.concat("passage", F.lit(" "))))
                 .select("doc_id", "start", "size", "items"))
         found = hits if found is None else found.union(hits)
     if found is None:
