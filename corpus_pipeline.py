@@ -38,9 +38,9 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the documents' tokens into sequences of at most 4096."""
+    """Pack the documents' tokens into sequences of at most 4096; ``ids`` holds the tokens of each piece."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack_documents(docs, path, size=4096, keep_ids=False)
+    return packing.pack_documents(docs, path, size=4096, keep_ids=True)
 
 
 STAGES = [

@@ -80,7 +80,7 @@ def pack_token_sequences(spark: SparkSession, folder: str, tokenizer_dir: str |
     ``tokenizer_dir`` defaults to the environment variable TOKENIZER_DIR.
     """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack_documents(table(spark, folder, "documents"), path, size=4096, keep_ids=False)
+    return packing.pack_documents(table(spark, folder, "documents"), path, size=4096, keep_ids=True).drop("ids")
 
 
 def scan_for_secrets(spark: SparkSession, folder: str) -> DataFrame:

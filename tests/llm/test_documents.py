@@ -10,6 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from starload.llm import (decontamination, language, packing, passages, quality_rules, secrets, sharding, simhash,
                           surrogates, toxicity)
 from starload.llm.components import connected_components
@@ -143,6 +144,15 @@ def test_packing_gives_the_tokenizers_ids_and_full_sequences(odd, odd_rows):
     assert pieces.sequence_id.nunique() == -(-pieces.length.sum() // 512)
 
 
+def test_packed_corpus_holds_the_tokens(spark):
+    docs = spark.createDataFrame([(1, prose(4, 5000)), (2, "It's one"), (3, None)], "doc_id long, text string")
+    tokenizer = packing.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    pieces = corpus_pipeline.pack_sequences(spark, docs, "").toPandas().sort_values("piece")
+    for doc_id, text in docs.collect():
+        ids = np.frombuffer(b"".join(pieces[pieces.doc_id == doc_id].ids), "<u4").tolist()
+        assert ids == tokenizer.encode(text or "", add_special_tokens=False).ids + [1]
+
+
 def test_fullest_combination_matches_brute_force():
     draw = random.Random(5)
     for _ in range(200):
