@@ -13,17 +13,22 @@ A document is judged by the difference of its two log-likelihoods per word:
 over the whole text, in its most toxic stretch and word, and by how much its
 strongly toxic words add up to for its length.  A logistic curve turns these
 signals into a probability.
+
+Every letter sequence counts under its full name.  Models that fit in a task's
+memory are sent to the tasks, which rate words as they meet them.  Larger ones
+stay in Spark: there each distinct word of the corpus is rated by joining its
+sequences to the models, tasks hold the ratios of the most frequent words, and
+the other words of a text are joined to it.  The scores are the same either way.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import regex
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -35,35 +40,18 @@ DISCOUNT = 0.75
 STRETCH = 8              # words
 STRONG = 3.0             # a word this much likelier in toxic text (natural log) counts as strongly toxic
 SIGNALS = ["whole", "stretch", "peak", "strong", "length"]
-SLOTS = 1 << 21          # bounds the model that every task holds: two tables of 4-byte values
 CALIBRATION_ROWS = 4000  # labelled rows of each class that fit the logistic curve, at most
-KNOWN_WORDS = 200_000    # word scores a task remembers before it starts afresh
+KNOWN_SEQUENCES = 1_000_000  # letter sequences of a model that tasks hold, at most
+KNOWN_WORDS = 500_000    # words whose ratios a task holds, at most
+COUNTED_WORDS = 500_000  # words a task counts before it passes the counts on and starts afresh
 WORD = regex.compile(r"[\p{L}\p{N}]+")
 
 
-@dataclass
-class SpellingModel:
-    """Log-likelihood ratios by letter sequence, and by context for letters not seen after it."""
-
-    seen: np.ndarray
-    unseen: np.ndarray
-
-    def word_ratio(self, word: str) -> float:
-        spelled = f"^{word}$"
-        total = 0.0
-        for end in range(2, len(spelled) + 1):
-            gram = spelled[max(0, end - ORDER):end]
-            ratio = self.seen[_slot(gram)]
-            total += ratio if ratio == ratio else self.unseen[_slot(gram[:-1])]
-        return float(total)
-
-
-def _slot(gram: str) -> int:
-    return xxhash.xxh64_intdigest(gram.encode("utf-8", "surrogatepass"), 42) & (SLOTS - 1)
-
-
-def _slot_column(gram: Column) -> Column:
-    return F.xxhash64(gram).bitwiseAND(F.lit(SLOTS - 1))
+def _sequences(word: Column) -> Column:
+    """The letter sequences of a word, one for each letter and one for its end."""
+    spelled = F.concat(F.lit("^"), word, F.lit("$"))
+    return F.transform(F.sequence(F.lit(2), F.length(spelled)), lambda end: F.substring(
+        spelled, F.greatest(F.lit(1), end - ORDER + 1), F.least(end, F.lit(ORDER))))
 
 
 def spelling_counts(docs: DataFrame, toxic: Column, half: Column) -> DataFrame:
@@ -79,16 +67,15 @@ def spelling_counts(docs: DataFrame, toxic: Column, half: Column) -> DataFrame:
 
     names = {"t0": (1, 0), "t1": (1, 1), "o0": (0, 0), "o1": (0, 1)}
     counted = words.groupBy("word").agg(*(count(*v).alias(k) for k, v in names.items()))
-    spelled = counted.withColumn("spelled", F.concat(F.lit("^"), "word", F.lit("$")))
-    grams = spelled.select(*names, F.explode(F.transform(
-        F.sequence(F.lit(2), F.length("spelled")),
-        lambda end: F.substring("spelled", F.greatest(F.lit(1), end - ORDER + 1), F.least(end, F.lit(ORDER))),
-    )).alias("gram"))
+    grams = counted.select(*names, F.explode(_sequences(F.col("word"))).alias("gram"))
     return grams.groupBy("gram").agg(*(F.sum(k).alias(k) for k in names))
 
 
-def spelling_model(counts: DataFrame, toxic: Column, ordinary: Column) -> SpellingModel:
-    """The Kneser-Ney ratios of both classes from ``counts``, computed by Spark.
+def spelling_model(counts: DataFrame, toxic: Column, ordinary: Column) -> tuple[DataFrame, DataFrame]:
+    """The log-likelihood ratios of the two Kneser-Ney models of ``counts``.
+
+    The first table has (gram, seen) for every letter sequence, the second
+    (context, unseen) for letters that were not seen after their context.
 
     The backoff of a letter is the number of different letters that precede
     its sequence; sequences at the start of a word have no such letter and
@@ -114,17 +101,36 @@ def spelling_model(counts: DataFrame, toxic: Column, ordinary: Column) -> Spelli
         return own + spare(kinds, total) * shared
 
     rated = grams.join(contexts, "context").join(tails, "tail").select(
-        _slot_column(F.col("gram")).alias("slot"), (F.col("t") + F.col("o")).alias("n"),
-        F.log(probability("t", "kt", "ct") / probability("o", "ko", "co")).alias("ratio"))
-    spared = contexts.select(
-        _slot_column(F.col("context")).alias("slot"), (F.col("ct") + F.col("co")).alias("n"),
-        F.log(spare("kt", "ct") / spare("ko", "co")).alias("ratio"))
-    model = SpellingModel(np.full(SLOTS, np.nan, np.float32), np.zeros(SLOTS, np.float32))
-    for table, rows in ((model.seen, rated), (model.unseen, spared)):
-        # At most SLOTS rows: of sequences that share a slot, the most frequent one counts.
-        best = rows.groupBy("slot").agg(F.max_by("ratio", F.struct("n", "ratio")).cast("float").alias("ratio")).toPandas()
-        table[best["slot"].to_numpy(np.int64)] = best["ratio"].to_numpy(np.float32)
-    return model
+        "gram", F.log(probability("t", "kt", "ct") / probability("o", "ko", "co")).alias("seen"))
+    return rated, contexts.select("context", F.log(spare("kt", "ct") / spare("ko", "co")).alias("unseen"))
+
+
+def vocabulary(docs: DataFrame) -> DataFrame:
+    """(word, n): the distinct words of all texts and how often they occur."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: Counter[str] = Counter()
+        for batch in batches:
+            for text in batch["text"]:
+                counts.update(WORD.findall((text or "").lower()))
+                if len(counts) >= COUNTED_WORDS:
+                    yield pd.DataFrame(counts.items(), columns=["word", "n"])
+                    counts.clear()
+        yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
+
+    return docs.select("text").mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def word_ratios(words: DataFrame, models: dict[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """``words`` (word, n) with a column for each of ``models``: how much likelier the word is in toxic text."""
+    grams = words.select("word", "n", F.explode(_sequences(F.col("word"))).alias("gram"))
+    rated = grams.select("gram").distinct().withColumn("context", F.expr("substring(gram, 1, length(gram) - 1)"))
+    for name, (seen, unseen) in models.items():
+        # Single precision, so that sums don't depend on the order of the rows.
+        rated = (rated.join(seen, "gram", "left").join(unseen, "context", "left")
+                 .withColumn(name, F.coalesce("seen", "unseen", F.lit(0.0)).cast("float")).drop("seen", "unseen"))
+    return (grams.join(rated.drop("context"), "gram").groupBy("word", "n")
+            .agg(*(F.sum(name).alias(name) for name in models)))
 
 
 def text_signals(text: str | None, ratio_of: dict[str, float]) -> tuple[float, ...]:
@@ -139,32 +145,86 @@ def text_signals(text: str | None, ratio_of: dict[str, float]) -> tuple[float, .
             float(np.log1p(np.maximum(ratios - STRONG, 0).sum())), float(np.log1p(len(words))))
 
 
-class _WordRatios(dict):
-    def __init__(self, model: SpellingModel):
-        super().__init__()
-        self.model = model
+class _Ratios(dict):
+    """Ratios by word: those given, those of the text at hand in ``own``, and others from the models."""
+
+    own: dict[str, float] = {}
+
+    def __init__(self, known: dict[str, float], seen: dict[str, float], unseen: dict[str, float]):
+        super().__init__(known)
+        self.seen, self.unseen = seen, unseen
 
     def __missing__(self, word: str) -> float:
+        if word in self.own:
+            return self.own[word]
         if len(self) >= KNOWN_WORDS:
             self.clear()
-        ratio = self[word] = self.model.word_ratio(word)
-        return ratio
-
-
-def _signals(docs: DataFrame, model: SpellingModel, *keep: str) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+        spelled, total = f"^{word}$", 0.0
+        for end in range(2, len(spelled) + 1):
+            gram = spelled[max(0, end - ORDER):end]
+            ratio = self.seen.get(gram)
+            total += self.unseen.get(gram[:-1], 0.0) if ratio is None else ratio
+        self[word] = total
+        return total
+
+
+def _as_dict(rows: DataFrame) -> dict[str, float]:
+    """The two columns of ``rows`` as keys and single-precision values."""
+    key, value = rows.columns
+    found = rows.select(key, F.col(value).cast("float").cast("double").alias(value)).toArrow()
+    return dict(zip(found[key].to_pylist(), found[value].to_pylist()))
+
+
+def _frequent(ratios: DataFrame) -> dict[str, float]:
+    """The ratios of the most frequent words, at most ``KNOWN_WORDS``."""
+    digits = F.length(F.bin("n"))
+    sizes = {r["digits"]: r["words"] for r in ratios.groupBy(digits.alias("digits")).agg(F.count("*").alias("words")).collect()}
+    held, least = 0, 65
+    for n in sorted(sizes, reverse=True):
+        if held + sizes[n] > KNOWN_WORDS:
+            break
+        held, least = held + sizes[n], n
+    found = ratios.filter(digits >= least).select("word", "ratio").toArrow()
+    return dict(zip(found["word"].to_pylist(), found["ratio"].to_pylist()))
+
+
+def _signals(docs: DataFrame, model: tuple[DataFrame, DataFrame], fits: bool, *keep: str) -> DataFrame:
+    """``keep`` and ``__signals`` of every row; ``fits`` tells whether tasks can hold the model."""
+    if fits:
+        known = ({}, *map(_as_dict, model))
+    else:
+        ratios = word_ratios(vocabulary(docs), {"ratio": model}).checkpoint()
+        known = (_frequent(ratios), {}, {})
+    shared = docs.sparkSession.sparkContext.broadcast(known)
+
+    @pandas_udf("array<string>")
+    def rare_words(texts: pd.Series) -> pd.Series:
+        frequent = shared.value[0].keys()
+        return pd.Series([list(set(WORD.findall((t or "").lower())) - frequent) for t in texts], dtype=object)
 
     @pandas_udf(", ".join(f"{s} double" for s in SIGNALS))
-    def signals(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        ratio_of = _WordRatios(shared.value)
-        for texts in batches:
-            yield pd.DataFrame([text_signals(t, ratio_of) for t in texts], columns=SIGNALS)
-
-    return docs.select(*keep, signals("text").alias("__signals"))
-
-
-def _learn(docs: DataFrame, labels: DataFrame, learn: Column) -> tuple[SpellingModel, list[float]] | float:
-    """The model and the weights of its signals, or the share of toxic labels if they have one class only.
+    def signals(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+        ratio_of = _Ratios(*shared.value)
+        for texts, words, values in batches:
+            rows = []
+            for text, rare, own in zip(texts, words, values):
+                ratio_of.own = {} if rare is None else dict(zip(rare, own))
+                rows.append(text_signals(text, ratio_of))
+            yield pd.DataFrame(rows, columns=SIGNALS)
+
+    if fits:
+        none = F.lit(None)
+        return docs.select(*keep, signals("text", none.cast("array<string>"), none.cast("array<double>")).alias("__signals"))
+    # Texts whose keys are equal by chance get each other's words too, which changes no ratio.
+    keyed = docs.withColumn("__text_key", F.xxhash64("text"))
+    rare = (keyed.select("__text_key", F.explode(rare_words("text")).alias("word")).distinct().join(ratios, "word")
+            .groupBy("__text_key").agg(F.collect_list(F.struct("word", "ratio")).alias("__rare")))
+    return keyed.join(rare.hint("merge"), "__text_key", "left").select(
+        *keep, signals("text", F.col("__rare.word"), F.col("__rare.ratio")).alias("__signals"))
+
+
+def _learn(docs: DataFrame, labels: DataFrame, learn: Column) -> tuple[tuple[DataFrame, DataFrame], bool, list[float]] | float:
+    """The model, whether tasks can hold it, and the weights of its signals, or the share of toxic labels if they have one class only.
 
     Labels grow with the corpus, so texts meet them in a shuffle at every
     size, and once: the calibration rows are picked by id and read again.
@@ -182,10 +242,12 @@ def _learn(docs: DataFrame, labels: DataFrame, learn: Column) -> tuple[SpellingM
     for toxic in (0, 1):
         part = labelled.filter((half == 1) & (F.col("toxic") == toxic)).distinct().orderBy(order).limit(CALIBRATION_ROWS)
         picked = part if picked is None else picked.union(part)
+    fits = counts.count() <= KNOWN_SEQUENCES
+    chosen = texts.join(F.broadcast(picked), "doc_id").select("toxic", "text").checkpoint()
     first_half = spelling_model(counts, F.col("t0"), F.col("o0"))
-    rated = _signals(texts.join(F.broadcast(picked), "doc_id"), first_half, "toxic").select("toxic", "__signals.*").toPandas()
+    rated = _signals(chosen, first_half, fits, "toxic").select("toxic", "__signals.*").toPandas()
     weights = fit_logistic(rated[SIGNALS].to_numpy(), rated["toxic"].to_numpy(), float(share[0]))
-    return spelling_model(counts, F.expr("t0 + t1"), F.expr("o0 + o1")), weights
+    return spelling_model(counts, F.expr("t0 + t1"), F.expr("o0 + o1")), fits, weights
 
 
 def with_toxicity(docs: DataFrame, labels: DataFrame, learn: Column) -> DataFrame:
@@ -204,8 +266,8 @@ def with_toxicity(docs: DataFrame, labels: DataFrame, learn: Column) -> DataFram
     learned = _learn(docs, labels, learn)
     if isinstance(learned, float):
         return docs.select(*columns, F.lit(learned).alias("score"))
-    model, weights = learned
-    signals = _signals(docs, model, *columns)
+    model, fits, weights = learned
+    signals = _signals(docs, model, fits, *columns)
     return signals.select(*columns, logistic(sum(
         (F.col(f"__signals.{s}") * w for s, w in zip(SIGNALS, weights[1:])), F.lit(weights[0]))).alias("score"))
 

@@ -266,6 +266,42 @@ def test_models_predict_held_out_rows(labelled):
     assert {r["doc_id"] for r in toxicity.drop_toxic(docs, labels, learn).collect()} <= set(truth)
 
 
+def test_every_letter_sequence_keeps_its_own_ratio(spark):
+    draw = random.Random(8)
+    said = [("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=9)), n % 2) for n in range(3000)]
+    docs = spark.createDataFrame(said, "text string, toxic int")
+    counts = toxicity.spelling_counts(docs, F.col("toxic"), F.lit(0)).cache()
+    ratios = toxicity.word_ratios(toxicity.vocabulary(docs), {"ratio": toxicity.spelling_model(counts, F.col("t0"), F.col("o0"))})
+    seen, follow, before, after = {}, {}, {}, {}
+    for word, toxic in said:
+        for end in range(2, 12):
+            gram = f"^{word}$"[max(0, end - 5):end]
+            seen.setdefault(gram, [0, 0])[toxic] += 1
+    for gram, n in seen.items():
+        follow.setdefault(gram[:-1], []).append(n)
+        tail, weight = (gram, sum(n)) if gram[0] == "^" else (gram[1:], 1)
+        before[tail] = before.get(tail, 0) + weight
+        after[tail[:-1]] = after.get(tail[:-1], 0) + weight
+
+    def chance(gram, toxic):
+        total, kinds = sum(n[toxic] for n in follow[gram[:-1]]), sum(n[toxic] > 0 for n in follow[gram[:-1]])
+        tail = gram if gram[0] == "^" else gram[1:]
+        return max(seen[gram][toxic] - 0.75, 0) / max(total, 1) + (0.75 * kinds / total if total else 1) * before[tail] / after[tail[:-1]]
+
+    for r in ratios.collect():
+        grams = [f"^{r['word']}$"[max(0, end - 5):end] for end in range(2, 12)]
+        assert r["ratio"] == pytest.approx(sum(np.log(chance(g, 1) / chance(g, 0)) for g in grams), abs=1e-4)
+
+
+def test_scores_are_the_same_however_few_words_tasks_hold(labelled, monkeypatch):
+    docs, labels = labelled.select("doc_id", "text"), labelled.select("doc_id", "toxic")
+    want = {r["doc_id"]: r["score"] for r in toxicity.with_toxicity(docs, labels, F.lit(True)).collect()}
+    monkeypatch.setattr(toxicity, "KNOWN_SEQUENCES", 0)
+    monkeypatch.setattr(toxicity, "KNOWN_WORDS", 20)
+    got = {r["doc_id"]: r["score"] for r in toxicity.with_toxicity(docs, labels, F.lit(True)).collect()}
+    assert got == pytest.approx(want, abs=1e-9)
+
+
 def test_scores_are_defined_for_odd_rows_and_empty_tables(odd, empty, labelled):
     labels = labelled.select("doc_id", "quality", "toxic")
     everyone = F.lit(True)
