@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from starload.llm.components import connected_components
-from starload.session import shared_root
+from starload.session import new_run_dir, shared_root
 
 HASH_SEED = 42
 FULL = (1 << 64) - 1
@@ -57,14 +57,14 @@ def _signed(x: int) -> int:
     return x - (1 << 64) if x >> 63 else x
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """(doc_id, fp): the fingerprint of every document as a signed 64-bit number."""
+def fingerprints(docs: DataFrame, shingle_words: int = 3, *keep: str) -> DataFrame:
+    """(doc_id, fp) and the columns ``keep``: the fingerprint of every document as a signed 64-bit number."""
 
     @pandas_udf("long")
     def fingerprint(texts: pd.Series) -> pd.Series:
         return pd.Series([_signed(simhash(t, shingle_words)) for t in texts], dtype="int64")
 
-    return docs.select("doc_id", fingerprint("text").alias("fp"))
+    return docs.select("doc_id", *keep, fingerprint("text").alias("fp"))
 
 
 def _bands(bits: list[int], parts: int) -> list[int]:
@@ -150,6 +150,13 @@ def links(distinct: DataFrame, max_distance: int = 2, shard_size: int = 4096) ->
     return found.distinct()
 
 
+def _rooted(distinct: DataFrame, max_distance: int) -> DataFrame:
+    """``distinct`` fingerprints ``fp`` with ``root``, the fingerprint that names their component."""
+    labels = connected_components(links(distinct.select("fp"), max_distance))
+    return (distinct.join(labels.withColumnRenamed("node", "fp"), "fp", "left")
+            .withColumn("root", F.coalesce("root", "fp")))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """(doc_id, fingerprint, component_id) of every document.
 
@@ -161,9 +168,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     shared_root(docs.sparkSession)
     prints = fingerprints(docs, shingle_words).checkpoint()
     distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
-    labels = connected_components(links(distinct.select("fp"), max_distance))
-    rooted = (distinct.join(labels.withColumnRenamed("node", "fp"), "fp", "left")
-              .withColumn("root", F.coalesce("root", "fp")))
+    rooted = _rooted(distinct, max_distance)
     ids = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     by_print = rooted.join(ids, "root").select("fp", "component_id")
     return prints.join(by_print, "fp").select(
@@ -171,12 +176,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 
 
 def keep_one_per_component(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """The documents without those that have a near-duplicate with a smaller doc_id.
+    """One document of each component: the one with the smallest doc_id, and of equal ids any one.
 
-    Columns stay as they are.  The list of dropped documents grows with the
-    corpus, so documents meet it in a shuffle at every size.  Of repeated rows with one doc_id, and of rows
-    without an id, all are kept.
+    Columns stay as they are.  Rows are told apart by a number that is stored
+    with them, so repeated ids and rows without an id count like any others;
+    a row without an id stays only if no other row of its component has one.
+    The list of kept rows grows with the corpus, so documents meet it in a
+    shuffle at every size.
     """
-    groups = near_duplicates(docs, shingle_words, max_distance)
-    dropped = groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(docs.columns)
+    spark = docs.sparkSession
+    path = f"{new_run_dir(spark, 'numbered')}/documents"
+    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    prints = fingerprints(numbered, shingle_words, "__row").checkpoint()
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row")
+    rooted = _rooted(prints.groupBy("fp").agg(F.min(order).alias("first")), max_distance)
+    kept = rooted.groupBy("root").agg(F.min("first").alias("first")).select("first.__row")
+    return numbered.join(kept.hint("merge"), "__row", "left_semi").select(docs.columns)

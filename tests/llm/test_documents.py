@@ -101,6 +101,13 @@ def test_one_document_of_each_group_stays(odd):
     assert {0, 3, 5, 8} <= kept and not {1, 2, 4, 6} & kept
 
 
+def test_rows_with_equal_or_no_ids_are_told_apart(spark):
+    a, b, c = prose(11, 80), prose(12, 80), prose(13, 80)
+    rows = [(5, a), (5, a), (5, b), (3, a), (None, c), (None, c), (None, b)]
+    kept = simhash.keep_one_per_component(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(3, a), (5, b), (None, c)], key=str)
+
+
 def test_contamination_matches_brute_force(spark, odd, odd_rows):
     items = [(1, prose(1, 14)), (1, prose(1, 14)), (2, "ONE"), (3, None), (4, ""), (5, "École"), (6, prose(2, 12).upper())]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
