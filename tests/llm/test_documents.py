@@ -205,6 +205,13 @@ def test_secrets_match_plain_search(spark):
     assert sum(len(r["secrets"]) for r in rows) >= 10
 
 
+def test_url_passwords_of_any_length_and_without_user(spark):
+    # All credentials here are made up for the test.
+    texts = ["https://oauth2:" + "x7" * 50 + "@git.test/a.git", "redis://:secret9@cache.test", "http://" + "u" * 90 + ":abc@h.test"]
+    rows = secrets.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), secrets.MORE_RULES).collect()
+    assert [[s["kind"] for s in r["secrets"]] for r in rows] == [["url_password"]] * 3
+
+
 def test_surrogates_are_distinct_consistent_and_in_form(spark):
     # All people, addresses and numbers here are made up for the test.
     texts = ["Write to Jo.Doe7@corp.test or jo.doe7@CORP.test, not ann@corp.test.", "Call +1 (212) 555-0199 or +1 212 555 0199.",
