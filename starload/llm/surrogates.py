@@ -7,6 +7,9 @@ title the gender that the title shows.  A secret key decides the surrogate, so
 an entity gets the same one wherever and in whatever form it occurs, and nobody
 without the key can trace it back.  No two entities share a surrogate, and no
 surrogate is itself an entity of the corpus: those that clash are drawn anew.
+
+A name that follows a title somewhere in a document is replaced wherever it
+stands in that document, with or without a title.
 """
 
 from __future__ import annotations
@@ -18,19 +21,27 @@ from starload.session import shared_root
 
 MALE = "Mr|Sir|Herr|Herrn|Señor|Sr|Monsieur|Господин"
 FEMALE = "Mrs|Ms|Miss|Madam|Frau|Señora|Sra|Madame|Mme|Госпожа"
-_NAME = r"\p{Lu}[\p{L}'’-]{1,40}"
+_TITLE = rf"(?:{MALE}|{FEMALE})(?!\p{{L}})"
+#: A genitive 's is not part of a name.
+_NAME = rf"(?!{_TITLE})\p{{Lu}}[\p{{L}}\p{{M}}]*+(?:['’-](?!s(?!\p{{L}}))[\p{{L}}\p{{M}}]++)*+"
+_INITIALS = r"(?:\p{Lu}\.-?)+(?!\p{L})"
+#: Words between a title and a name, or between names, that stay.
+_BETWEEN = r"(?:(?:von|vom|van|der|den|de|del|della|di|da|du|dos|la|le|zu|zur|bin|al|Dr\.|Prof\.) )*+"
 
 #: What counts as an entity, by type and in order of precedence.
 PATTERNS = {
     "email": r"[\p{L}\p{N}_%+-]+(?:\.[\p{L}\p{N}_%+-]+)*@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\d|\.\d)",
     "card": r"(?<![\p{L}\d])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\p{L}\d])",
-    "phone": r"(?<![\p{L}\d])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}(?![\p{L}\d])",
-    "person": rf"(?<!\p{{L}})(?:{MALE}|{FEMALE})\.? {_NAME}(?: {_NAME})?",
+    "phone": r"(?<![\p{L}\d])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}"
+             r"|\+\d{1,3}(?:[ .-]?\(\d{1,5}\))?(?:[ ./-]?\d){6,14}"  # any groups after a country code
+             r"|0\d(?:[ .-]?\d\d){4}|[6-9]\d\d(?:[ .-]\d\d){3}|[89]\d[ .-]\d{3}(?:[ .-]\d\d){2}"  # groups of two
+             r"|(?:\(0\d{1,4}\)|0\d{1,4})[ /-]{1,3}\d{5,8}|0[1-9]\d{7,10})(?![\p{L}\d])",  # one long group
+    "person": rf"(?<!\p{{L}}){_TITLE}\.?(?: {_BETWEEN}(?:{_INITIALS}|{_NAME}))+",
 }
 ANY = "|".join(PATTERNS.values())
 #: Quick to test and true of every text with an entity.
-HINT = rf"@|\d[ .)-]{{0,2}}\d|(?:{MALE}|{FEMALE})\.? \p{{Lu}}"
+HINT = rf"@|\d[ .)-]{{0,2}}\d|(?:{MALE}|{FEMALE})\.? \p{{L}}"
 
 #: Given names by gender and script, and syllables that family names are made of.
 GIVEN = {
@@ -97,23 +108,51 @@ def _surrogate(key: str) -> Column:
             .when(F.col("kind") == "card", _with_check_digit(_digits(key, length - 1)))
             .when(F.col("kind") == "phone", _digits(key, length))
             .when(F.col("kind") == "family", F.initcap(family))
+            .when(F.col("kind") == "initials", F.array_join(F.transform(F.sequence(F.lit(0), F.col("attempt")), lambda i: F.concat(
+                F.upper(F.substring(F.when(cyrillic, "абвгдежзиклмнопрстуф").otherwise("abcdefghijklmnopqrst"), _drawn(key, i, 20) + 1, F.lit(1))), F.lit("."))), ""))
             .otherwise(names))
 
 
+def _gender(said: Column) -> Column:
+    return F.when(said.rlike(rf"^(?:{MALE})(?!\p{{L}})"), "male").otherwise("female")
+
+
+def _names(text: Column) -> Column:
+    """(name, kind) for the names that follow titles in a text."""
+    def parts(said: Column) -> Column:
+        words = F.split(said, " ")
+        return F.transform(words, lambda word, at: F.struct(
+            word.alias("name"), F.when(at == F.size(words) - 1, "family").otherwise(_gender(said)).alias("kind"), at.alias("at")))
+
+    found = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(PATTERNS["person"]), F.lit(0)), parts))
+    return F.filter(found, lambda n: (n["at"] > 0) & n["name"].rlike(r"^\p{Lu}[\p{L}\p{M}'’-]+$"))
+
+
+def _entities(names: Column) -> Column:
+    """The pattern of all entities of a text in which ``names`` follow titles."""
+    forms = F.array_distinct(F.flatten(F.transform(names, lambda n: F.array(n["name"], F.upper(n["name"])))))
+    again = F.concat(F.lit(ANY + r"|(?<!\p{L})(?:"), F.array_join(forms, "|"), F.lit(r")(?=s?(?!\p{L}))"))
+    return F.when(F.size(names) > 0, again).otherwise(F.lit(ANY))
+
+
 def _mentions(docs: DataFrame) -> DataFrame:
     """(__text_key, at, part, said, kind, identity): entities in the order of each text, people word by word.
 
-    A title is a part without a kind.
+    Titles and words like "von" are parts without a kind.
     """
     said = F.col("said")
     kind = F.when(said.contains("@"), "email").when(said.rlike(rf"^(?:{PATTERNS['ip']})$"), "ip") \
-        .when(said.rlike(rf"^(?:{PATTERNS['card']})$"), "card").when(said.rlike(r"\d"), "phone").otherwise("person")
-    whole = docs.select("__text_key", F.posexplode(F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).alias("at", "said"))
-    parts = (whole.withColumn("kind", kind).withColumn("gender", F.when(said.rlike(rf"^(?:{MALE})\b"), "male").otherwise("female"))
+        .when(said.rlike(rf"^(?:{PATTERNS['card']})$"), "card").when(said.rlike(r"\d"), "phone") \
+        .when(said.rlike(rf"^{_TITLE}\.? "), "person").otherwise("again")
+    whole = docs.select("__text_key", "__names", F.posexplode(
+        F.regexp_extract_all("text", F.col("__entities"), F.lit(0))).alias("at", "said")).withColumn("kind", kind)
+    first = F.filter("__names", lambda n: F.lower(n["name"]) == F.lower("said"))[0]["kind"]
+    parts = (whole.withColumn("kind", F.when(F.col("kind") == "again", first).otherwise(F.col("kind")))
+             .withColumn("gender", _gender(said))
              .withColumn("words", F.when(F.col("kind") == "person", F.split("said", " ")).otherwise(F.array("said")))
              .select("__text_key", "at", "kind", "gender", F.size("words").alias("n"), F.posexplode("words").alias("part", "said")))
-    exact = F.when(F.col("kind") != "person", F.col("kind")).when(F.col("part") == 0, None) \
-        .when(F.col("part") == F.col("n") - 1, "family").otherwise(F.col("gender"))
+    exact = F.when(F.col("kind") != "person", F.col("kind")).when((F.col("part") == 0) | said.rlike(rf"^{_BETWEEN.replace(' ', '')}$"), None) \
+        .when(said.rlike(rf"^{_INITIALS}$"), "initials").when(F.col("part") == F.col("n") - 1, "family").otherwise(F.col("gender"))
     identity = F.when(F.col("kind").isin("card", "phone"), F.regexp_replace("said", r"\D", "")).otherwise(F.lower("said"))
     return parts.select("__text_key", "at", "part", "said", exact.alias("kind"), identity.alias("identity"))
 
@@ -156,6 +195,7 @@ def replace_entities(docs: DataFrame, key: str, count_as: str | None = None) ->
     columns = [c for c in docs.columns if c != count_as]
     hinted = F.coalesce(F.col("text").rlike(HINT), F.lit(False))
     found = docs.select(*columns).filter(hinted).withColumn("__text_key", F.md5("text"))
+    found = found.withColumn("__names", _names(F.col("text"))).withColumn("__entities", _entities(F.col("__names")))
     mentions = _mentions(found).distinct().checkpoint()
     table = surrogate_table(mentions.filter("kind is not null").select("kind", "identity").distinct(), key)
     said = F.when(F.col("kind").isin("card", "phone"), _in_form(F.col("said"), F.col("surrogate"))) \
@@ -164,7 +204,7 @@ def replace_entities(docs: DataFrame, key: str, count_as: str | None = None) ->
     spoken = (mentions.join(table, ["kind", "identity"], "left").groupBy("__text_key", "at")
               .agg(F.array_join(F.transform(ordered, lambda p: p["new"]), " ").alias("new"))
               .groupBy("__text_key").agg(F.array_sort(F.collect_list(F.struct("at", "new"))).alias("__said")))
-    between = F.split("text", ANY, -1)
+    between = F.split("text", F.col("__entities"), -1)
     text = F.array_join(F.zip_with(between, F.col("__said"), lambda b, s: F.concat(b, F.coalesce(s["new"], F.lit("")))), "")
     changed = (found.join(spoken, "__text_key", "left")
                .withColumn("text", F.when(F.col("__said").isNull(), F.col("text")).otherwise(text)))

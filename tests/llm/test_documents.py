@@ -233,6 +233,22 @@ def test_surrogates_are_distinct_consistent_and_in_form(spark):
     assert "Schmidt" not in new[3] and re.fullmatch(r"Госпожа [а-яА-Я]+ [а-яА-Я]+", new[8])
 
 
+def test_whole_names_later_mentions_and_european_phones_are_replaced(spark):
+    # All people and numbers here are made up for the test.
+    texts = ["Mrs. Anna Maria Schmidt spoke. Then Schmidt left in Schmidt's car, and SCHMIDT slept.", "Mr. J. Smith and Frau Dr. Eva von der Linde",
+             "+49 30 1234567", "01 23 45 67 89", "+15552355254", "612 34 56 78", "030 1234567", "On 01.02.2020 Schmidt paid 1200 of 2021"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r["doc_id"]: r for r in surrogates.replace_entities(df, "key", "n").collect()}
+    new = [rows[i]["text"] for i in range(len(texts))]
+    found = re.fullmatch(r"Mrs\. (\S+) (\S+) (\w+) spoke\. Then (\w+) left in (\w+)'s car, and (\w+) slept\.", new[0]).groups()
+    assert len({w.lower() for w in found[2:]}) == 1 and not {"Anna", "Maria", "Schmidt"} & set(found)
+    assert re.fullmatch(r"Mr\. (?:[A-Z]\.)+ \w+ and Frau Dr\. \S+ von der \w+", new[1])
+    assert not re.search(r"J\. |Smith|Eva|Linde", new[1])
+    for was, now in zip(texts[2:7], new[2:7]):
+        assert now != was and re.sub(r"\d", "0", now) == re.sub(r"\d", "0", was)
+    assert new[7] == texts[7] and [rows[i]["n"] for i in (0, 1, 2, 7)] == [4, 2, 1, 0]
+
+
 def test_surrogates_that_clash_are_drawn_anew(spark):
     names = spark.createDataFrame([("female", f"name{i}") for i in range(60)], "kind string, identity string")
     given = [r["surrogate"] for r in surrogates.surrogate_table(names, "key").collect()]
