@@ -133,55 +133,39 @@ def _bucket(seed: int, share: float):
     return F.pmod(F.xxhash64(F.lit(seed), "consumer_id"), F.lit(1000)) < int(share * 1000)
 
 
-def _accuracy(scored: DataFrame) -> float | None:
-    return scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
-
-
 def train_segment_classifier(features: DataFrame, seed: int = 42, holdout_share: float = 0.2):
     """Fit on labelled consumers; return (predictions for unlabelled, holdout accuracy, baseline).
 
-    A seeded 20% of the labelled consumers is held out.  The rest is split
-    again: a random forest is fitted on one part and compared, on the other,
-    with always answering the most frequent label; the better of the two is
-    kept, so weak features never make the model worse than that baseline by
-    more than noise.  ``baseline`` is the holdout share of its most frequent
-    label.
+    A random forest learns from all labelled consumers but a seeded 20%, on
+    which its accuracy is measured.  ``baseline`` is the share of the most
+    frequent label among these.
     """
     labelled = features.filter(F.col("label_text").isNotNull())
     held = _bucket(seed, holdout_share)
     train, holdout = labelled.filter(~held), labelled.filter(held)
-    inner = _bucket(seed + 1, 0.25)
-    fit, check = train.filter(~inner), train.filter(inner)
     numeric = ["store_sales", "store_spend", "avg_items", "avg_amount", "pay_card", "pay_cash", "pay_gift_card",
                "pay_mobile", "avg_hour", "weekend_share", "online_orders", "online_spend", "email_opt_in",
                "sms_opt_in", "children", "reg_year"]
-    indexer = StringIndexer(inputCol="label_text", outputCol="label", stringOrderType="frequencyDesc").fit(fit)
+    indexer = StringIndexer(inputCol="label_text", outputCol="label", stringOrderType="frequencyDesc").fit(train)
     labels = list(indexer.labels)
     stages = [
         indexer,
         StringIndexer(inputCol="lang", outputCol="lang_i", handleInvalid="keep"),
         StringIndexer(inputCol="channel", outputCol="channel_i", handleInvalid="keep"),
-        CountVectorizer(inputCol="tags", outputCol="tag_v", minDF=2.0),
+        CountVectorizer(inputCol="tags", outputCol="tag_v", minDF=1.0),
         VectorAssembler(inputCols=numeric + ["lang_i", "channel_i", "tag_v"], outputCol="features"),
         RandomForestClassifier(numTrees=60, maxDepth=5, minInstancesPerNode=5, seed=seed,
                                labelCol="label", featuresCol="features"),
     ]
-    model = Pipeline(stages=stages).fit(fit)
-    majority = labels[0]
-    fit_share = fit.filter(F.col("label_text") == majority).count() / max(1, fit.count())
-    use_model = (_accuracy(model.transform(check)) or 0.0) >= (
-        check.agg(F.avg((F.col("label_text") == majority).cast("double"))).first()[0] or 0.0)
+    model = Pipeline(stages=stages).fit(train)
 
     def predict(df: DataFrame) -> DataFrame:
-        if use_model:
-            scored = model.transform(df.withColumn("label_text", F.coalesce("label_text", F.lit(majority))))
-            names = F.array(*[F.lit(x) for x in labels])
-            return scored.select(
-                "consumer_id", "label_text",
-                F.element_at(names, F.col("prediction").cast("int") + 1).alias("predicted_segment"),
-                F.array_max(vector_to_array("probability")).alias("probability"))
-        return df.select("consumer_id", "label_text", F.lit(majority).alias("predicted_segment"),
-                         F.lit(float(fit_share)).alias("probability"))
+        scored = model.transform(df.withColumn("label_text", F.coalesce("label_text", F.lit(labels[0]))))
+        names = F.array(*[F.lit(x) for x in labels])
+        return scored.select(
+            "consumer_id", "label_text",
+            F.element_at(names, F.col("prediction").cast("int") + 1).alias("predicted_segment"),
+            F.array_max(vector_to_array("probability")).alias("probability"))
 
     held_pred = predict(holdout)
     acc = held_pred.agg(F.avg((F.col("predicted_segment") == F.col("label_text")).cast("double"))).first()[0]

@@ -153,6 +153,7 @@ def test_segment_classifier_beats_majority_baseline(spark, sf):
     assert acc >= baseline - 0.02
     rows = pred.collect()
     assert rows and all(p.predicted_segment in learning.SEGMENTS and 0 <= p.probability <= 1 for p in rows)
+    assert len({p.probability for p in rows}) > 1
     unlabelled = feats.filter(F.col("label_text").isNull()).count()
     assert len(rows) == unlabelled
 
