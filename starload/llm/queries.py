@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starload.llm import (decontamination, language, packing, passages, quality_rules, secrets, sharding, simhash,
-                          surrogates, toxicity)
+from starload.llm import (centroids, decontamination, jaccard, language, packing, passages, quality_rules, secrets,
+                          sharding, simhash, surrogates, toxicity, whitening)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -94,3 +94,24 @@ def scan_for_secrets(spark: SparkSession, folder: str) -> DataFrame:
     counts = [F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in base]
     return found.select("doc_id", *counts, F.sha2(listed(F.filter("secrets", lambda s: s["kind"].isin(base))), 256)
                         .alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents whose sets of four-word shingles are 85% alike."""
+    return jaccard.similar_documents(table(spark, folder, "documents"), words=4, percent=85)
+
+
+def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Assign every embedding to one of eight centroids after ten rounds."""
+    found = centroids.cluster_vectors(table(spark, folder, "embeddings"), clusters=8, rounds=10).checkpoint()
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256")
+    sums = found.groupBy("cluster", "centroid").agg(F.sum("distance").alias("cluster_inertia"))
+    # One row a cluster.
+    sums = sums.select("cluster", digest, "cluster_inertia", F.sum("cluster_inertia").over(Window.partitionBy()).alias("inertia"))
+    return found.join(F.broadcast(sums), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Whiten every embedding along its four strongest components."""
+    return whitening.whiten_vectors(table(spark, folder, "embeddings"), components=4)
