@@ -23,6 +23,7 @@ from starload.llm.vectors import is_finite, scaled_integers, summed
 from starload.session import shared_root
 
 LARGEST = 1 << 31    # integer entries are held within this
+TASK_VECTORS = 4096  # a task adds up at least so many, since each hands on a table of dims x dims
 EPS = np.finfo(float).eps
 
 
@@ -99,6 +100,7 @@ def whiten_vectors(vectors: DataFrame, components: int = 4, scale: int = 256) ->
     rows = usable.select("vec_id", x.alias("x"))
     fit = rows.select("x").distinct().checkpoint()
     n = fit.count()
+    fit = fit.coalesce(max(1, n // TASK_VECTORS))
     total = summed(fit, "x", dims, lambda x: x.sum(axis=0)) if n else np.zeros(dims, np.int64)
     mean = total / max(n, 1)
 
