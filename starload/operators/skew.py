@@ -47,6 +47,31 @@ def join_splitting_hot_keys(big: DataFrame, small: DataFrame, key: str, how: str
     return out
 
 
+def left_join_once(big: DataFrame, small: DataFrame, key: str, hot_keys: Sequence[object] = (),
+                   spread: int = 1024) -> DataFrame:
+    """``big.join(small, key, "left")`` that reads ``big`` a single time.
+
+    Use it where ``big`` is itself the result of a sort or an aggregation,
+    which separate branches would repeat.  Rows of hot keys meet their few
+    rows of ``small`` through a broadcast.  These and rows without a key carry
+    no key into the shuffle join; a hash of the row spreads them over its
+    partitions instead.
+    """
+    k = F.col(key)
+    shuffled = k.isNotNull() & ~k.isin(list(hot_keys)) if hot_keys else k.isNotNull()
+    found = [c for c in small.columns if c != key]
+    rows = big.withColumn("__key", F.when(shuffled, k)).withColumn(
+        "__spread", F.when(shuffled, 0).otherwise(1 + F.pmod(F.xxhash64(*big.columns), F.lit(spread))))
+    side = small.select(k.alias("__key"), F.lit(0).cast("long").alias("__spread"), *[F.col(c).alias(f"__cold_{c}") for c in found])
+    out = rows.join(side, ["__key", "__spread"], "left")
+    if hot_keys:
+        # At most one row per hot key on this side: safe to broadcast.
+        hot = small.filter(k.isin(list(hot_keys))).select(key, *[F.col(c).alias(f"__hot_{c}") for c in found])
+        out = out.join(F.broadcast(hot), key, "left")
+    return out.select(*big.columns, *[
+        (F.coalesce(f"__cold_{c}", f"__hot_{c}") if hot_keys else F.col(f"__cold_{c}")).alias(c) for c in found])
+
+
 def frequent_keys(df: DataFrame, key: str, min_share: float = 0.01, fraction: float = 0.01,
                   seed: int = 17, limit: int = 100) -> list:
     """Keys holding at least ``min_share`` of a seeded sample of ``df``'s rows.

@@ -80,10 +80,14 @@ def with_surrogate_key(df: DataFrame, key_col: str, natural_key: Iterable[str],
 def sql_transform(spark: SparkSession, inputs: Mapping[str, DataFrame], sql: str) -> DataFrame:
     """Bind each input under its view name and evaluate ``sql`` over them.
 
-    ``FN_UUID()`` is available to the SQL.  The views are temporary and
-    are dropped once the SQL is bound to their rows.
+    ``FN_UUID()`` is available to the SQL.  The session's own temporary views
+    are put aside meanwhile, so the SQL sees its named inputs only, and are back
+    once it is bound to their rows.
     """
     register_fn_uuid(spark)
+    own = {t.name: spark.table(f"`{t.name}`") for t in spark.catalog.listTables() if t.isTemporary and not t.namespace}
+    for name in own:
+        spark.catalog.dropTempView(name)
     for name, df in inputs.items():
         df.createOrReplaceTempView(name)
     try:
@@ -91,15 +95,19 @@ def sql_transform(spark: SparkSession, inputs: Mapping[str, DataFrame], sql: str
     finally:
         for name in inputs:
             spark.catalog.dropTempView(name)
+        for name, df in own.items():
+            df.createOrReplaceTempView(name)
 
 
-def compact(df: DataFrame, partitions: int = 1, shuffle: bool = False) -> DataFrame:
-    """Fewer output partitions; rows unchanged.
+def compact(df: DataFrame, partition_bytes: int = 256 << 20) -> DataFrame:
+    """``df`` in as few evenly filled partitions as its size needs; rows unchanged.
 
-    ``coalesce`` adds no shuffle but runs the whole last stage in that many
-    tasks; ``shuffle=True`` keeps the upstream work parallel instead.
+    The size is the optimizer's estimate, which for a table read from files is
+    that of the files.  Rows are dealt out in turn, so the work before stays
+    parallel and no task writes more than its share.
     """
-    return df.repartition(partitions) if shuffle else df.coalesce(partitions)
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return df.repartition(max(1, -(-size // partition_bytes)))
 
 
 def preview(df: DataFrame, n: int = 20, order_by: Iterable[str | Column] | None = None) -> DataFrame:

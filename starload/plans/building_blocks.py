@@ -68,8 +68,8 @@ def sql_transform(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compact_output(spark: SparkSession, root: str) -> DataFrame:
-    """Store transactions collapsed into one output partition; rows unchanged."""
-    return transforms.compact(RawTables(spark, root).store_txn, 1)
+    """Store transactions in as few output partitions as their size needs; rows unchanged."""
+    return transforms.compact(RawTables(spark, root).store_txn)
 
 
 def preview_rows(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
@@ -107,8 +107,3 @@ FROM (
 COMPACT_OUTPUT_SQL = "SELECT * FROM store_txn"
 
 PREVIEW_ROWS_SQL = "SELECT * FROM store_txn ORDER BY txn_id, updated_at LIMIT 20"
-
-
-def has_one_partition(df: DataFrame) -> bool:
-    """Whether every row of ``df`` sits in a single partition."""
-    return df.select(F.spark_partition_id().alias("p")).distinct().count() == 1

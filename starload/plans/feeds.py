@@ -49,14 +49,14 @@ def online_data_lines(lines: DataFrame) -> DataFrame:
     """
     clean = lines.filter(F.col("line_no") > 1).select(
         "file_name", "line_no", "line", T.drop_one_trailing_cr("line").alias("_clean")).filter(F.col("_clean") != "")
-    fields = T.split_pipe_fields("_clean")
-    parsed = F.struct(F.size(fields).alias("n_fields"),
-                      *[T.nth_field(fields, i + 1).alias(name) for i, name in enumerate(OL_FIELDS)])
-    # Emitting the parsed fields through a generator evaluates the split once
-    # per line: later filters on the fields cannot be pushed below it and
-    # re-run the regular expression for every reference.
-    return clean.select("file_name", "line_no", "line", F.inline(F.array(parsed))).withColumn(
-        "file_date", T.file_date("file_name"))
+    # The array of fields comes out of a generator, so the line is split once:
+    # neither the six fields nor later filters on them repeat the regular
+    # expression, as they would if the optimizer could move them below it.
+    split = clean.select("file_name", "line_no", "line", F.explode(F.array(T.split_pipe_fields("_clean"))).alias("_fields"))
+    return split.select(
+        "file_name", "line_no", "line", F.size("_fields").alias("n_fields"),
+        *[T.nth_field(F.col("_fields"), i + 1).alias(name) for i, name in enumerate(OL_FIELDS)],
+        T.file_date("file_name").alias("file_date"))
 
 
 def online_orders(lines: DataFrame, require_consumer: bool = False) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 
 from starload.functions import text as T
 from starload.functions.keys import surrogate_key
-from starload.operators.skew import frequent_keys, join_splitting_hot_keys
+from starload.operators.skew import frequent_keys, left_join_once
 from starload.operators.transforms import resolve_load_date, sql_transform
 from starload.plans import feeds
 from starload.session import path_exists
@@ -114,7 +114,7 @@ def link_regis_key(rows: DataFrame, regis_dim: DataFrame, hot_keys=feeds.HOT_CON
     through a broadcast, so neither piles up in one shuffle partition.
     """
     dim = regis_dim.select("consumer_id", "regis_key")
-    return join_splitting_hot_keys(rows, dim, "consumer_id", "left", tuple(hot_keys))
+    return left_join_once(rows, dim, "consumer_id", tuple(hot_keys))
 
 
 def build_txn_fact(inputs: Mapping[str, DataFrame], load_date: _dt.date,
@@ -280,11 +280,14 @@ def revenue_by_segment_year(fact: DataFrame, regis_dim: DataFrame) -> DataFrame:
     segments and years are groups of their own.  Money is summed exactly as
     decimals and reported in whole cents.
     """
-    f = fact.filter(F.col("regis_key").isNotNull()).select("regis_key", "consumer_id", "txn_date", "amount")
+    # One row per consumer and year joins, however often the guest account bought.
+    f = fact.filter(F.col("regis_key").isNotNull()).groupBy(
+        "regis_key", "consumer_id", F.year("txn_date").cast("int").alias("order_year")).agg(
+        F.count(F.lit(1)).alias("txn_count"), F.sum("amount").alias("amount"))
     d = regis_dim.select("regis_key", "segment")
     j = f.join(d, "regis_key", "inner")
-    return (j.groupBy("segment", F.year("txn_date").cast("int").alias("order_year"))
-            .agg(F.count(F.lit(1)).alias("txn_count"),
+    return (j.groupBy("segment", "order_year")
+            .agg(F.sum("txn_count").alias("txn_count"),
                  F.countDistinct("consumer_id").alias("consumers"),
                  (F.sum("amount") * 100).cast("bigint").alias("revenue_cents")))
 

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from starload.plans import feeds, mart, sales, star
 from starload.tables import RawTables
 from helpers import data_dir
@@ -58,12 +60,38 @@ def test_hot_key_split_join_equals_plain_join(spark):
             assert got == want, (how, hot)
 
 
-def test_compact_output_is_one_partition_with_rows_unchanged(spark):
-    from starload.plans import building_blocks
-    root = data_dir("sf0.001")
-    out = building_blocks.compact_output(spark, root)
-    assert building_blocks.has_one_partition(out)
-    assert out.count() == RawTables(spark, root).store_txn.count()
+def test_compacted_partitions_follow_the_input_size(spark):
+    from starload.operators.transforms import compact
+    store = RawTables(spark, data_dir("sf0.001")).store_txn.repartition(7)
+    rows = store.count()
+    assert compact(store).rdd.getNumPartitions() == 1
+    size = int(store._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    small = compact(store, size // 4)
+    filled = [r[0] for r in small.groupBy(F.spark_partition_id()).count().select("count").collect()]
+    assert len(filled) in (4, 5) and sum(filled) == rows and max(filled) < rows / 2
+
+
+def test_order_lines_are_split_once(spark):
+    lines = RawTables(spark, data_dir("sf0.001")).online_lines
+    for frame in (feeds.online_data_lines(lines), feeds.online_orders(lines)):
+        frame.collect()
+        assert _plan(frame).split("Initial Plan")[0].count("regexp_extract_all") == 1
+
+
+def test_fact_build_ranks_each_feed_once(spark):
+    ws, _ = mart._built(spark, data_dir("sf0.001"), "plan", ["REGIS_DIM"], "2024-06-01", ("SB", "OL", "1CP"))
+    plan = _plan(star.target_frame(spark, star.mart_targets()["RTL_TXN_FACT"], ws.staging_root, ws.warehouse,
+                                   dt.date(2024, 6, 1)))
+    assert plan.count("Window [") == 2
+
+
+def test_single_pass_left_join_equals_plain_join(spark):
+    from starload.operators.skew import left_join_once
+    big = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d"), (9, "e"), (1, "f")], "k long, v string")
+    small = spark.createDataFrame([(1, "one"), (2, "two"), (2, "zwei"), (3, "three"), (None, "x")], "k long, name string")
+    want = sorted(map(tuple, big.join(small, "k", "left").collect()), key=repr)
+    for hot in ((), (1,), (1, 9)):
+        assert sorted(map(tuple, left_join_once(big, small, "k", hot).collect()), key=repr) == want
 
 
 def test_hot_consumer_rows_meet_the_dimension_by_broadcast(spark):
