@@ -22,7 +22,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload.functions import text as T
+from starload.operators.components import connected_components
 from starload.plans import feeds
+from starload.plans.sales import consumer_lifetime_value_df
+from starload.session import new_run_dir
 from starload.tables import RawTables
 
 MAX_EDIT_DISTANCE = 2
@@ -139,6 +142,45 @@ def near_duplicate_consumers_df(consumer_feed: DataFrame) -> DataFrame:
             .select("consumer_a", "consumer_b", F.col("distance").cast("int").alias("distance")))
 
 
+# --------------------------------------------------------------------------
+# One master consumer per person
+# --------------------------------------------------------------------------
+
+def master_map(registrations: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(consumer_id, master_id) of every registered consumer.
+
+    ``pairs`` are links (consumer_a, consumer_b).  Consumers that links connect,
+    directly or through others, share the smallest of their ids as master.
+    """
+    groups = connected_components(pairs.select(F.col("consumer_a").alias("a"), F.col("consumer_b").alias("b")))
+    return (registrations.select("consumer_id")
+            .join(groups.select(F.col("node").alias("consumer_id"), "root"), "consumer_id", "left")
+            .select("consumer_id", F.coalesce("root", "consumer_id").alias("master_id")))
+
+
+def merged_consumers(registrations: DataFrame, masters: DataFrame, lifetime: DataFrame) -> DataFrame:
+    """One row per master consumer with its members, latest attributes and total store spend.
+
+    ``registrations`` has each consumer's attributes and ``file_date``, the
+    date of its latest registration; ``lifetime`` its txn_count and spend.
+    """
+    latest = F.max_by(F.struct("consumer_name", "segment", "zip"), F.struct("file_date", "consumer_id"))
+    rows = masters.join(registrations, "consumer_id").join(lifetime, "consumer_id")
+    return rows.groupBy("master_id").agg(
+        F.sort_array(F.collect_list("consumer_id")).alias("members"), latest.alias("latest"),
+        F.sum("txn_count").cast("bigint").alias("txn_count"), F.sum("spend").cast("decimal(28,2)").alias("spend"),
+    ).select("master_id", "members", "latest.consumer_name", "latest.segment", "latest.zip", "txn_count", "spend")
+
+
+def resolve_duplicate_consumers(spark: SparkSession, root: str) -> DataFrame:
+    """Store the map from every registered consumer to its master; return one row per master."""
+    r = RawTables(spark, root)
+    target = f"{new_run_dir(spark, 'masters')}/CONSUMER_MASTER"
+    registrations = feeds.registration_rows(r.consumer_feed)
+    master_map(registrations, near_duplicate_consumers_df(r.consumer_feed)).write.parquet(target)
+    return merged_consumers(registrations, spark.read.parquet(target), consumer_lifetime_value_df(r.store_txn, r.consumer_feed))
+
+
 def _pair_count_fn(n_merchants: int):
     size = n_merchants
 

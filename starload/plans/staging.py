@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from starload.operators.transforms import resolve_load_date, stamp_load_date
-from starload.plans.feeds import CP_FIELDS, OL_FIELDS, online_data_lines
+from starload.plans.feeds import CP_FIELDS, OL_FIELDS, ONLINE_ORDERS_SQL, online_data_lines, online_orders, with_sql
 from starload.sinks.staging import write_staged
 from starload.sources.files import read_staged
 
@@ -127,6 +127,21 @@ def ingest_jdbc_table(spark: SparkSession, snapshot: DataFrame, staging_root: st
     return read_staged(spark, staging_root, "SB")
 
 
+def load_landed_order_files(spark: SparkSession, lines: DataFrame, staging_root: str,
+                            load_date: str | _dt.date | None = None) -> DataFrame:
+    """Stage the data lines of all landed order files and return the online facts built from them.
+
+    ``lines`` holds (file_name, line_no, line), as ``read_landed_lines`` gives
+    them.  The whole ``OL_LINES`` dataset is replaced; input without a data line
+    is refused before anything is written.  Each fact names the file and line
+    it came from.
+    """
+    data = online_data_lines(lines).select("file_name", "line_no", "line")
+    write_staged(stamp_load_date(data, load_date), staging_root, "OL_LINES")
+    return online_orders(read_staged(spark, staging_root, "OL_LINES")).select(
+        "txn_id", "consumer_id", "merchant_id", "txn_date", "amount", "file_name", "line_no")
+
+
 # --------------------------------------------------------------------------
 # History-keeping staging of OL by file date
 # --------------------------------------------------------------------------
@@ -187,3 +202,10 @@ def announced_not_landed(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     ann = manifest.filter(F.upper(F.trim("feed")) == "OL").select("file_name").distinct()
     return ann.join(lines.select("file_name").distinct(), "file_name", "left_anti")
 
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect)
+# --------------------------------------------------------------------------
+
+LANDED_ORDER_FACTS_SQL = with_sql(ONLINE_ORDERS_SQL) + r"""
+SELECT txn_id, consumer_id, merchant_id, txn_date, amount, file_name, line_no FROM ol_orders_all"""

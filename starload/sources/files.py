@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -110,3 +110,25 @@ def read_staged(spark: SparkSession, staging_root: str, name: str,
     if load_date is not None:
         df = df.filter(F.col("ins_ts") == F.to_date(F.lit(load_date)))
     return df
+
+
+def read_landed_lines(spark: SparkSession, landing_root: str, source_dir: str) -> DataFrame:
+    """(file_name, line_no, line) for every line of the files below ``<landing_root>/<source_dir>``.
+
+    ``file_name`` is relative to ``landing_root`` and ``line_no`` counts from 1.
+    A carriage return stays part of its line.  Large files are read by many
+    tasks: each piece of a file counts its lines first, and running sums over
+    the pieces say at which number each of them starts.  The table of pieces
+    has one row per piece, not per line, and is broadcast.
+    """
+    pieces = ["file_name", "__piece", "__task"]
+    raw = (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n")
+           .text(f"{landing_root.rstrip('/')}/{source_dir}"))
+    lines = with_file_name(raw, landing_root).select(
+        "file_name", F.col("_metadata.file_block_start").alias("__piece"), F.spark_partition_id().alias("__task"),
+        F.monotonically_increasing_id().alias("__id"), F.col("value").alias("line"))
+    before = Window.partitionBy("file_name").orderBy("__piece").rowsBetween(Window.unboundedPreceding, -1)
+    starts = lines.groupBy(*pieces).agg(F.count(F.lit(1)).alias("__n"), F.min("__id").alias("__first")).select(
+        *pieces, (F.coalesce(F.sum("__n").over(before), F.lit(0)) - F.col("__first")).alias("__start"))
+    number = F.coalesce(F.col("__id") + F.col("__start") + 1, F.raise_error(F.lit("landed files changed while they were read")))
+    return lines.join(F.broadcast(starts), pieces, "left").select("file_name", number.cast("bigint").alias("line_no"), "line")

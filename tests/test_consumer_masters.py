@@ -1,0 +1,36 @@
+"""Masters of repeated registrations against a brute-force grouping."""
+
+import pytest
+from pyspark.sql import functions as F
+
+from helpers import data_dir
+from starload.plans import feeds, matching, sales
+from starload.tables import RawTables
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_every_consumer_has_one_master(spark, name):
+    r = RawTables(spark, data_dir(name))
+    lifetime = {x.consumer_id: x for x in sales.consumer_lifetime_value_df(r.store_txn, r.consumer_feed).collect()}
+    registered = {x.consumer_id: x for x in feeds.registration_rows(r.consumer_feed).collect()}
+    group = {c: {c} for c in registered}
+    for pair in matching.near_duplicate_consumers_df(r.consumer_feed).collect():
+        both = group[pair.consumer_a] | group[pair.consumer_b]
+        for c in both:
+            group[c] = both
+    expected = []
+    for members in {frozenset(g) for g in group.values()}:
+        latest = max((registered[c] for c in members), key=lambda x: (x.file_date, x.consumer_id))
+        expected.append((min(members), sorted(members), latest.consumer_name, latest.segment, latest.zip,
+                         sum(lifetime[c].txn_count for c in members), sum(lifetime[c].spend for c in members)))
+    found = matching.resolve_duplicate_consumers(spark, data_dir(name))
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
+def test_links_through_others_count(spark):
+    people = spark.createDataFrame([(i,) for i in range(10)], "consumer_id long")
+    pairs = spark.createDataFrame([(7, 3), (3, 9), (9, 5), (1, 2), (1, 2)], "consumer_a long, consumer_b long")
+    found = dict(map(tuple, matching.master_map(people, pairs).collect()))
+    assert found == {0: 0, 1: 1, 2: 1, 3: 3, 4: 4, 5: 3, 6: 6, 7: 3, 8: 8, 9: 3}
+    none = matching.master_map(people, pairs.filter(F.lit(False)))
+    assert all(a == b for a, b in none.collect())
