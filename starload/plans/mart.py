@@ -20,7 +20,7 @@ from starload.plans import feeds, staging, star
 from starload.plans.feeds import OL_FIELDS
 from starload.session import new_run_dir
 from starload.sources.files import read_staged
-from starload.sources.warehouse import ParquetWarehouse
+from starload.sources.warehouse import JdbcRelease, JdbcWarehouse, ParquetWarehouse
 from starload.tables import RawTables
 
 
@@ -146,6 +146,18 @@ def star_schema_revenue_report(spark: SparkSession, data_root: str, load_date: s
     return star.revenue_by_segment_year(wh.table("RTL_TXN_FACT"), wh.table("REGIS_DIM"))
 
 
+def build_star_in_database(spark: SparkSession, data_root: str, warehouse: JdbcWarehouse,
+                           load_date: str | None = None) -> DataFrame:
+    """Stage all feeds, release the star to a relational database, and read the linked facts back from it."""
+    ws = Workspace.fresh(spark, "database-star")
+    d = resolve_load_date(load_date)
+    stage_all(spark, RawTables(spark, data_root), ws, d)
+    release = JdbcRelease(warehouse)
+    star.build_targets(spark, star.database_targets(), ws.staging_root, release, load_date=d)
+    release.publish()
+    return star.linked_facts(warehouse)
+
+
 def build_merchant_dim(spark: SparkSession, data_root: str, load_date: str | None = None) -> DataFrame:
     """Rebuild MERCHANT_DIM from the merchant master; return the stored table."""
     ws = Workspace.fresh(spark, "merchant")

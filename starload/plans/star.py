@@ -144,6 +144,48 @@ def build_merchant_dim(inputs: Mapping[str, DataFrame], load_date: _dt.date,
     )
 
 
+#: RTL_TXN_FACT as query text over the staged feeds SB and OL and the stored REGIS_DIM.
+TXN_FACT_QUERY = r"""
+WITH store AS (
+  SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY updated_at DESC) AS version FROM SB
+), typed AS (
+  SELECT try_cast(trim(txn_id) AS BIGINT) AS txn_id,
+         CASE WHEN trim(consumer_id) RLIKE '^[0-9]+\\z' THEN try_cast(trim(consumer_id) AS BIGINT) END AS consumer_id,
+         CASE WHEN trim(merchant_id) RLIKE '^[0-9]+\\z' THEN try_cast(trim(merchant_id) AS BIGINT) END AS merchant_id,
+         CASE WHEN trim(txn_date) RLIKE '^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z' THEN try_cast(trim(txn_date) AS DATE) END AS txn_date,
+         CASE WHEN trim(amount) RLIKE '^-?[0-9]+(\\.[0-9]{1,2})?\\z' THEN try_cast(trim(amount) AS DECIMAL(18,2)) END AS amount,
+         regexp_extract(file_name, '_([0-9]{8})(?:_|\\.|$)', 1) AS file_day, file_name, line_no
+  FROM OL WHERE trim(txn_id) RLIKE '^[0-9]+\\z'
+), online AS (
+  SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY file_day DESC, file_name DESC, line_no DESC) AS version
+  FROM typed WHERE txn_id IS NOT NULL
+), facts AS (
+  SELECT 'SB' AS source, txn_id, consumer_id, merchant_id, CAST(txn_ts AS DATE) AS txn_date, amount, status
+  FROM store WHERE version = 1
+  UNION ALL
+  SELECT 'OL', txn_id, consumer_id, merchant_id, txn_date, amount, CAST(NULL AS STRING) FROM online WHERE version = 1
+)
+SELECT md5(concat_ws('|', 'RTL_TXN_FACT', f.source, f.txn_id)) AS txn_key, d.regis_key, f.*
+FROM facts f LEFT JOIN REGIS_DIM d ON f.consumer_id = d.consumer_id"""
+
+
+def database_targets() -> dict[str, TargetSpec]:
+    """The mart's targets with the fact defined by query text, as a warehouse's own users write it."""
+    fact = TargetSpec("RTL_TXN_FACT", staged=("SB", "OL"), stored=("REGIS_DIM",), sql=TXN_FACT_QUERY)
+    return mart_targets() | {"RTL_TXN_FACT": fact}
+
+
+def linked_facts(warehouse) -> DataFrame:
+    """Every stored fact with its consumer's segment and zip through the surrogate key, and its number of children."""
+    consumers = warehouse.table("REGIS_DIM").select("regis_key", "segment", "zip")
+    children = warehouse.table("CHILD_DIM").groupBy("consumer_id").agg(F.count(F.lit(1)).alias("children"))
+    facts = warehouse.table("RTL_TXN_FACT").select("source", "txn_id", "consumer_id", "merchant_id", "txn_date", "amount", "status", "regis_key")
+    hot = feeds.HOT_CONSUMER_IDS
+    guests = [r[0] for r in warehouse.table("REGIS_DIM").filter(F.col("consumer_id").isin(*hot)).select("regis_key").collect()]
+    linked = left_join_once(left_join_once(facts, consumers, "regis_key", guests), children, "consumer_id", hot)
+    return linked.drop("regis_key").withColumn("children", F.coalesce("children", F.lit(0)).cast("bigint"))
+
+
 def mart_targets(key_mode: str = "hash") -> dict[str, TargetSpec]:
     def k(fn):
         return lambda inputs, d: fn(inputs, d, key_mode)
@@ -357,6 +399,12 @@ SELECT {feeds.sql_hashed_key("RTL_TXN_FACT", "f.source", "f.txn_id")} AS txn_key
        f.source, f.txn_id, f.consumer_id, f.merchant_id, f.txn_date, f.amount, f.status, current_date AS ins_ts
 FROM fact_rows f LEFT JOIN regis_rows r ON f.consumer_id = r.consumer_id"""
 
+LINKED_FACTS_SQL = _STAR_CTES + r"""
+SELECT f.source, f.txn_id, f.consumer_id, f.merchant_id, f.txn_date, f.amount, f.status, r.segment, r.zip,
+       coalesce(c.children, 0) AS children
+FROM fact_rows f LEFT JOIN regis_rows r ON f.consumer_id = r.consumer_id
+LEFT JOIN (SELECT consumer_id, count(*) AS children FROM child_rows GROUP BY 1) c ON f.consumer_id = c.consumer_id"""
+
 BUILD_STAR_SCHEMA_SQL = _STAR_CTES + r"""
 SELECT 'REGIS_DIM' AS target, current_date AS ins_ts, (SELECT count(*) FROM regis_rows) AS rows_written
 UNION ALL SELECT 'CHILD_DIM', current_date, (SELECT count(*) FROM child_rows)

@@ -14,6 +14,8 @@ writer is only used when asked for (``compact=1``).
 
 from __future__ import annotations
 
+import re
+from contextlib import contextmanager
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,6 +101,28 @@ def _has_nested(schema: StructType) -> list[str]:
     return [f.name for f in schema.fields if isinstance(f.dataType, (ArrayType, MapType, StructType))]
 
 
+def tables_read(df: DataFrame) -> dict[str, set[str]]:
+    """Lower-case names of the database tables that ``df`` reads, each with the URLs it is read from."""
+    found: dict[str, set[str]] = {}
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    for i in range(leaves.size()):
+        leaf = leaves.apply(i)
+        if "JDBCRelation(" in leaf.toString():
+            options = leaf.relation().jdbcOptions()
+            # A query text names its tables among other words, which do no harm here.
+            for word in re.findall(r"[\w.$]+", options.tableOrQuery()):
+                found.setdefault(word.lower(), set()).add(options.url())
+    return found
+
+
+def table_exists(connection, name: str) -> bool:
+    """Whether a database has the table, under the letter case that it stores unquoted names in."""
+    about = connection.getMetaData()
+    fold = str.upper if about.storesUpperCaseIdentifiers() else str.lower if about.storesLowerCaseIdentifiers() else str
+    schema, _, table = name.rpartition(".")
+    return about.getTables(None, fold(schema) or None, fold(table), None).next()
+
+
 class JdbcWarehouse:
     """A relational warehouse reached over JDBC.
 
@@ -124,9 +148,74 @@ class JdbcWarehouse:
         return read_jdbc_query(self.spark, self.url, sql, partition_column,
                                self.read_partitions, properties=self._properties)
 
+    @contextmanager
+    def transaction(self):
+        """A database connection whose statements all take effect at the end, or none of them."""
+        jvm = self.spark.sparkContext._jvm
+        options = {"url": self.url, "dbtable": "unused", **self._properties}
+        settings = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(jvm.PythonUtils.toScalaMap(options))
+        connection = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(settings).apply(-1)
+        try:
+            connection.setAutoCommit(False)
+            yield connection
+            connection.commit()
+        except BaseException:
+            connection.rollback()
+            raise
+        finally:
+            connection.close()
+
+    def exists(self, name: str) -> bool:
+        with self.transaction() as connection:
+            return table_exists(connection, name)
+
     def overwrite(self, df: DataFrame, name: str, compact: int | None = None,
                   column_types: str | None = None) -> None:
+        if self.url in tables_read(df).get(name.lower(), ()):
+            raise SelfOverwriteError(f"{name} cannot be rebuilt from itself")
         nested = _has_nested(df.schema)
         if nested:
             raise TypeError(f"JDBC tables cannot hold nested columns: {nested}")
         write_jdbc(_compact(df, compact), self.url, name, "overwrite", self._properties, column_types)
+
+
+class JdbcRelease:
+    """New versions of a relational warehouse's tables that take effect together.
+
+    Each table is written beside the stored one, and tables built later read
+    the new version.  ``publish`` then puts all of them in the place of the old
+    ones in one transaction, so readers see either the old star or the new one.
+    A release that fails before that leaves the stored tables as they were.
+    """
+
+    SUFFIX = "_NEXT"
+
+    def __init__(self, warehouse: JdbcWarehouse):
+        self.warehouse = warehouse
+        self.built: list[str] = []
+
+    def _stored_as(self, name: str) -> str:
+        return name + self.SUFFIX if name in self.built else name
+
+    def table(self, name: str, partition_column: str | None = None) -> DataFrame:
+        return self.warehouse.table(self._stored_as(name), partition_column)
+
+    def exists(self, name: str) -> bool:
+        return name in self.built or self.warehouse.exists(name)
+
+    def overwrite(self, df: DataFrame, name: str, compact: int | None = None) -> None:
+        read = tables_read(df)
+        if self.warehouse.url in read.get(name.lower(), ()) or self.warehouse.url in read.get((name + self.SUFFIX).lower(), ()):
+            raise SelfOverwriteError(f"{name} cannot be rebuilt from itself")
+        self.warehouse.overwrite(df, name + self.SUFFIX, compact)
+        self.built.append(name)
+
+    def publish(self) -> None:
+        rename = "RENAME TABLE {} TO {}" if ":derby:" in self.warehouse.url else "ALTER TABLE {} RENAME TO {}"
+        with self.warehouse.transaction() as connection:
+            statement = connection.createStatement()
+            for name in self.built:
+                if table_exists(connection, name):
+                    statement.executeUpdate(f"DROP TABLE {name}")
+                statement.executeUpdate(rename.format(name + self.SUFFIX, name.rpartition(".")[2]))
+        self.built = []
