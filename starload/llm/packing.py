@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -29,7 +30,8 @@ from starload.session import shared_root
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
-KNOWN_WORDS = 1_000_000   # tokenised words a task remembers before it starts afresh
+KNOWN_WORDS = 350_000    # tokenised words a task remembers, twice: the latest and those before
+HELD_BYTES = 4 << 20     # token ids a task holds before it passes them on
 #: Words of printable ASCII and Latin letters, and the parts that the tokenizer splits them into.
 LATIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
 PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
@@ -49,24 +51,30 @@ class WordTokens(dict):
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.parts: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
 
     def _part(self, part: str) -> bytes:
-        ids = self.parts.get(part)
-        if ids is None:
-            letters = part if part.isascii() else part.encode().decode("latin-1").translate(BYTE_LETTERS)
-            found = self.tokenizer.model.tokenize(letters)
-            ids = self.parts[part] = struct.pack(f"<{len(found)}I", *[t.id for t in found])
-        return ids
+        letters = part if part.isascii() else part.encode().decode("latin-1").translate(BYTE_LETTERS)
+        found = self.tokenizer.model.tokenize(letters)
+        return struct.pack(f"<{len(found)}I", *[t.id for t in found])
+
+    def _encoded(self, word: str) -> bytes:
+        if word.isascii() and word.isalpha():
+            small = word.lower()
+            return self._part(word) if small == word else self[small]
+        if LATIN.fullmatch(word) and "<|" not in word:
+            parts = PARTS.findall(word.lower())
+            # A part that is a word of its own is looked up among the words.
+            return self._part(parts[0]) if len(parts) == 1 else b"".join(map(self.__getitem__, parts))
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
+        ids = self.before.get(word)
+        if ids is None:
+            ids = self._encoded(word)
         if len(self) >= KNOWN_WORDS:
+            self.before = dict(self)
             self.clear()
-            self.parts.clear()
-        if LATIN.fullmatch(word) and "<|" not in word:
-            ids = b"".join(map(self._part, PARTS.findall(word.lower())))
-        else:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         self[word] = ids
         return ids
 
@@ -83,21 +91,29 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_TOKE
     ``ids`` holds little-endian 32-bit numbers.  ``tokenizer_path`` is a file
     that every machine can read.
     """
-    schema = "array<struct<piece:int,start:long,length:long,ids_crc32:long" + (",ids:binary>>" if keep_ids else ">>")
+    names = ["piece", "start", "length", "ids_crc32"] + ["ids"] * keep_ids
+    kinds = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
 
-    @pandas_udf(schema)
-    def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = WordTokens(tokenizer_path)
-        for texts in batches:
-            rows = []
-            for text in texts:
-                ids = tokens.encode(text)
-                pieces = [ids[at:at + 4 * size] for at in range(0, len(ids), 4 * size)]
-                rows.append([{"piece": i, "start": i * size, "length": len(p) // 4, "ids_crc32": zlib.crc32(p)}
-                             | ({"ids": p} if keep_ids else {}) for i, p in enumerate(pieces)])
-            yield pd.Series(rows)
-
-    return docs.select("doc_id", F.explode(cut("text")).alias("cut")).select("doc_id", "cut.*")
+        for batch in batches:
+            row, columns, held = [], [[] for _ in names], 0
+            for at, text in enumerate(batch.column("text")):
+                ids = tokens.encode(text.as_py())
+                for piece, start in enumerate(range(0, len(ids), 4 * size)):
+                    part = ids[start:start + 4 * size]
+                    row.append(at)
+                    for column, value in zip(columns, (piece, piece * size, len(part) // 4, zlib.crc32(part), part)):
+                        column.append(value)
+                held += len(ids)
+                if held >= HELD_BYTES or at == batch.num_rows - 1:
+                    yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(row, pa.int64())), *map(pa.array, columns, kinds)],
+                                                     names=["doc_id", *names])
+                    row, columns, held = [], [[] for _ in names], 0
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(
+        cut, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long" + ", ids binary" * keep_ids)
 
 
 def fullest(room: int, lengths: list[int], left: dict[int, int]) -> dict[int, int]:

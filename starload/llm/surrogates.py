@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from starload.session import shared_root
 
-MALE = "Mr|Sir|Herr|Herrn|Señor|Sr|Monsieur|Господин"
+MALE = r"Mr|Sir|Herr|Herrn|Señor|Sr(?=\.)|Monsieur|Господин"
 FEMALE = "Mrs|Ms|Miss|Madam|Frau|Señora|Sra|Madame|Mme|Госпожа"
-_TITLE = rf"(?:{MALE}|{FEMALE})(?!\p{{L}})"
+ANY_GENDER = "Dr|Doctor|Prof|Professor"
+_TITLE = rf"(?:{MALE}|{FEMALE}|{ANY_GENDER})(?!\p{{L}})"
 #: A genitive 's is not part of a name.
 _NAME = rf"(?!{_TITLE})\p{{Lu}}[\p{{L}}\p{{M}}]*+(?:['’-](?!s(?!\p{{L}}))[\p{{L}}\p{{M}}]++)*+"
 _INITIALS = r"(?:\p{Lu}\.-?)+(?!\p{L})"
@@ -30,10 +31,16 @@ _BETWEEN = r"(?:(?:von|vom|van|der|den|de|del|della|di|da|du|dos|la|le|zu|zur|bi
 
 #: What counts as an entity, by type and in order of precedence.
 PATTERNS = {
-    "email": r"[\p{L}\p{N}_%+-]+(?:\.[\p{L}\p{N}_%+-]+)*@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
+    # Runs start at their first character and are never taken apart again, so long ones without an @ cost one pass.
+    "email": r"(?<![\p{L}\p{N}_%+-])(?<![\p{L}\p{N}_%+-]\.)[\p{L}\p{N}_%+-]++(?:\.[\p{L}\p{N}_%+-]++)*+"
+             r"@(?:[\p{L}\p{N}-]{1,63}\.){1,20}\p{L}{2,63}",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\d|\.\d)",
+    "ip6": r"(?<![\p{L}\d:])(?=[\p{L}:]{0,39}\d)(?:(?:[0-9A-Fa-f]{1,4}:){7}|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){0,5}:)[0-9A-Fa-f]{1,4}(?![\p{L}\d:])",
+    "account": r"(?<![\p{L}\d])[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){3,7}(?: ?[A-Z\d]{1,3})?(?![\p{L}\d])",
+    "insured": r"(?<![\p{L}\d-])\d{3}-\d\d-\d{4}(?![\p{L}\d-])",
     "card": r"(?<![\p{L}\d])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\p{L}\d])",
-    "phone": r"(?<![\p{L}\d])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}"
+    "phone": r"(?<![\p{L}\d])(?:(?:\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})|\(\d{2,4}\)|0\d{1,3})[ .-]\d{3,4}[ .-]\d{3,4}"
+             r"|[2-9]\d\d(?:-\d{3}-|\.\d{3}\.| \d{3} )\d{4}"  # without a country code: North American groups only
              r"|\+\d{1,3}(?:[ .-]?\(\d{1,5}\))?(?:[ ./-]?\d){6,14}"  # any groups after a country code
              r"|0\d(?:[ .-]?\d\d){4}|[6-9]\d\d(?:[ .-]\d\d){3}|[89]\d[ .-]\d{3}(?:[ .-]\d\d){2}"  # groups of two
              r"|(?:\(0\d{1,4}\)|0\d{1,4})[ /-]{1,3}\d{5,8}|0[1-9]\d{7,10})(?![\p{L}\d])",  # one long group
@@ -41,7 +48,9 @@ PATTERNS = {
 }
 ANY = "|".join(PATTERNS.values())
 #: Quick to test and true of every text with an entity.
-HINT = rf"@|\d[ .)-]{{0,2}}\d|(?:{MALE}|{FEMALE})\.? \p{{L}}"
+HINT = rf"@|\d[ .)-]{{0,2}}\d|(?:{MALE}|{FEMALE}|{ANY_GENDER})\.? \p{{L}}"
+
+ATTEMPTS = 20
 
 #: Given names by gender and script, and syllables that family names are made of.
 GIVEN = {
@@ -161,7 +170,9 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
     """(kind, identity, surrogate) for distinct (kind, identity); no surrogate occurs twice or as an identity.
 
     Each round draws anew for those that clash with an entity or with a
-    surrogate given before; ever longer names make sure that the rounds end.
+    surrogate given before.  Names grow with each attempt.  Numbers can't, so after
+    ``ATTEMPTS`` rounds a number may get a surrogate that is itself in the
+    corpus, though never one that another number has.
     """
     drawn = entities.withColumn("attempt", F.lit(0))
     first = F.row_number().over(Window.partitionBy("kind", "clash").orderBy("attempt", "identity"))
@@ -169,7 +180,7 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
     while True:
         drawn = drawn.withColumn("surrogate", _surrogate(key)).withColumn("clash", F.lower("surrogate"))
         drawn = (drawn.withColumn("again", first > 1).join(taken, ["kind", "clash"], "left")
-                 .withColumn("again", F.col("again") | F.col("real").isNotNull()).drop("clash", "real").checkpoint())
+                 .withColumn("again", F.col("again") | (F.col("real").isNotNull() & (F.col("attempt") < ATTEMPTS))).drop("clash", "real").checkpoint())
         if drawn.filter("again").isEmpty():
             return drawn.select("kind", "identity", "surrogate")
         drawn = drawn.select("kind", "identity", (F.col("attempt") + F.col("again").cast("int")).alias("attempt"))

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -249,6 +250,35 @@ def test_whole_names_later_mentions_and_european_phones_are_replaced(spark):
     assert new[7] == texts[7] and [rows[i]["n"] for i in (0, 1, 2, 7)] == [4, 2, 1, 0]
 
 
+def test_ordinary_numbers_and_words_stay(spark):
+    texts = ["12.345.678 Einwohner", "Years 2019 2020 2021", "ISBN 978-3-16-148410-0", "| 120 | 4500 | 3999 |", "Sr Engineer Position",
+             "at 12:30:45", "std::max", "1200 3400 5600 units", "a..b@ c@d"]
+    rows = surrogates.replace_entities(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key", "n").collect()
+    assert {r["doc_id"]: r["text"] for r in rows} == dict(enumerate(texts))
+
+
+def test_titles_without_gender_and_official_numbers_are_replaced(spark):
+    # All people and numbers here are made up for the test.
+    said = ["Schmidt", "Weber", "123-45-6789", "2001:db8::ff00:42:8329", "DE89 3704 0044 0532 0130 00", "212-555-0199", "x.y.z@a-b.c.example"]
+    texts = ["Dr. Schmidt", "Prof. Weber", *said[2:]]
+    rows = surrogates.replace_entities(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key", "n").collect()
+    assert all(said[r["doc_id"]] not in r["text"] and r["n"] == 1 for r in rows)
+
+
+def test_crowded_numbers_still_get_distinct_surrogates(spark):
+    numbers = spark.range(90).selectExpr("'phone' AS kind", "lpad(id, 2, '0') AS identity")
+    given = [r["surrogate"] for r in surrogates.surrogate_table(numbers, "key").collect()]
+    assert len(set(given)) == len(given) == 90
+
+
+def test_megabytes_without_a_space_are_searched_in_one_pass(spark):
+    texts = ["a." * 500_000 + "12", "a" * 1_000_000, "a@" + "b." * 500_000, "1" * 1_000_000, "Dr. " + "Ab" * 500_000 + " 12", ":" * 10**6 + "12"]
+    began = time.monotonic()
+    rows = surrogates.replace_entities(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key").collect()
+    assert len(rows) == len(texts) and {r["text"] for r in rows if r["doc_id"] in (0, 1, 3)} == {texts[0], texts[1], texts[3]}
+    assert time.monotonic() - began < 60
+
+
 def test_surrogates_that_clash_are_drawn_anew(spark):
     names = spark.createDataFrame([("female", f"name{i}") for i in range(60)], "kind string, identity string")
     given = [r["surrogate"] for r in surrogates.surrogate_table(names, "key").collect()]
