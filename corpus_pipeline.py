@@ -9,6 +9,7 @@ executor never costs more than the stage that runs.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,8 +34,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Put surrogates in the place of personal data; no document goes."""
-    return surrogates.replace_entities(docs, os.environ.get("SURROGATE_KEY", "replace-this-key"))
+    """Put surrogates in the place of personal data; no document goes.
+
+    Without ``SURROGATE_KEY`` a run draws a key of its own that nobody knows.
+    """
+    return surrogates.replace_entities(docs, os.environ.get("SURROGATE_KEY") or secrets.token_hex(32))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
