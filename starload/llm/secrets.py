@@ -47,7 +47,7 @@ MORE_RULES = (
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
     Rule("repository", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
-    Rule("url_password", r"[a-z][a-z0-9+]*+://[^\s:/@]*+:[^\s/@]{3,}+@[^\s/]+"),
+    Rule("url_password", r"[a-z][a-z0-9+]{0,30}+://[^\s:/@]*+:[^\s/@]{3,}+@[^\s/]+"),
 )
 
 #: A condition on trigrams: one trigram, ("and", conditions), ("or", conditions), or None where any text may match.

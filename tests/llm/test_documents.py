@@ -206,6 +206,14 @@ def test_secrets_match_plain_search(spark):
     assert sum(len(r["secrets"]) for r in rows) >= 10
 
 
+def test_secrets_of_a_megabyte_without_a_space_take_one_pass(spark):
+    texts = ["https://x/ " + "a" * 1_000_000, "a." * 500_000 + "://", "https://u:" + "p" * 1_000_000, "a" * 1_000_000 + "://u:pass@h"]
+    began = time.monotonic()
+    rows = secrets.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: [s["kind"] for s in r["secrets"] if s["kind"] != "hex"] for r in rows} == {0: [], 1: [], 2: [], 3: ["url_password"]}
+    assert time.monotonic() - began < 60
+
+
 def test_url_passwords_of_any_length_and_without_user(spark):
     # All credentials here are made up for the test.
     texts = ["https://oauth2:" + "x7" * 50 + "@git.test/a.git", "redis://:secret9@cache.test", "http://" + "u" * 90 + ":abc@h.test"]
