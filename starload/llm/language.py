@@ -8,10 +8,10 @@ punctuation are ignored, since they would hide strings that texts share.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import pandas as pd
+import regex
 import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ UNKNOWN = "und"
 TEXTS_PER_LANGUAGE = 128   # training texts in a dictionary, at most
 CHARS_PER_TEXT = 512       # characters that each of them gives
 PASSAGE_BYTES = 8192       # a text is encoded in passages, each straight after the dictionary
-NO_LETTERS = re.compile(r"[\W\d_]+")
+NO_LETTERS = regex.compile(r"\P{L}+")
 #: Finds matches of four bytes on, which short common words need.
 PARAMETERS = zstandard.ZstdCompressionParameters(
     strategy=zstandard.STRATEGY_FAST, min_match=4, search_log=1, hash_log=15, chain_log=16, window_log=18,

@@ -258,6 +258,12 @@ def test_whole_names_later_mentions_and_european_phones_are_replaced(spark):
     assert new[7] == texts[7] and [rows[i]["n"] for i in (0, 1, 2, 7)] == [4, 2, 1, 0]
 
 
+def test_texts_without_letters_have_no_language():
+    known = language.compressors({"aa": b"an er th in", "bb": b"qua zo vel"})
+    assert all(language.smallest(t, known)[0] == "und" for t in (None, "", "12 _", "½ ²", "①", "#٣"))
+    assert language.smallest("½ an er", known)[0] == "aa"
+
+
 def test_ordinary_numbers_and_words_stay(spark):
     texts = ["12.345.678 Einwohner", "Years 2019 2020 2021", "ISBN 978-3-16-148410-0", "| 120 | 4500 | 3999 |", "Sr Engineer Position",
              "at 12:30:45", "std::max", "1200 3400 5600 units", "a..b@ c@d"]
