@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload.functions import text as T
 from starload.operators.transforms import join_inner as join_on_keys
 from starload.operators.transforms import resolve_load_date
 from starload.plans import feeds, staging, star
@@ -83,13 +84,28 @@ def stage_with_history(spark: SparkSession, data_root: str,
     ws = Workspace.fresh(spark, "history")
     lines = RawTables(spark, data_root).online_lines
     if runs is None:
-        staging.stage_ol_by_file_date(lines, ws.staging_root)
-    else:
-        for dates in runs:
-            staging.stage_ol_by_file_date(lines, ws.staging_root, dates)
+        day = T.file_date("file_name")
+        dates = [r[0] for r in lines.select(day.alias("day")).filter("day is not null").distinct().orderBy("day").collect()]
+        runs = [dates, dates[:(len(dates) + 1) // 2]]
+    for dates in runs:
+        staging.stage_ol_by_file_date(lines, ws.staging_root, dates)
     return read_staged(spark, ws.staging_root, "OL").select(*OL_FIELDS, "ins_ts")
 
 
+def find_staged_transactions(spark: SparkSession, data_root: str, txn_ids: list[int] | None = None) -> DataFrame:
+    """Stage store transactions with history, then trace some of them through every load date.
+
+    By default these are the 100 transactions with the greatest amounts.
+    """
+    ws = Workspace.fresh(spark, "trace")
+    store = RawTables(spark, data_root).store_txn
+    staging.stage_store_history(store, ws.staging_root)
+    if txn_ids is None:
+        greatest = store.filter("amount is not null").groupBy("txn_id").agg(F.max("amount").alias("amount"))
+        txn_ids = [r["txn_id"] for r in greatest.orderBy(F.col("amount").desc(), "txn_id").limit(100).collect()]
+    return staging.find_staged(read_staged(spark, ws.staging_root, "SB"), "txn_id", txn_ids)
+
+
 def stage_new_files(spark: SparkSession, data_root: str,
                     checkpoint: str = "1970-01-01 00:00:00") -> DataFrame:
     """Stage OL files announced after the checkpoint; one row per due file."""

@@ -181,6 +181,43 @@ def resolve_duplicate_consumers(spark: SparkSession, root: str) -> DataFrame:
     return merged_consumers(registrations, spark.read.parquet(target), consumer_lifetime_value_df(r.store_txn, r.consumer_feed))
 
 
+# --------------------------------------------------------------------------
+# One account at two places
+# --------------------------------------------------------------------------
+
+OVERLAP_MINUTES = 10
+
+
+def overlapping_sales(sales: DataFrame, minutes: int = OVERLAP_MINUTES) -> DataFrame:
+    """Pairs of sales by one consumer at two merchants at most ``minutes`` apart.
+
+    Time is cut into buckets as long as the limit, so the later sale of a pair
+    is in the bucket of the earlier one or in the next.  Sales join on consumer
+    and bucket: a consumer with many sales is spread over its buckets, and
+    only sales close in time meet.
+    """
+    # Seconds since 1970 as a decimal, to the microsecond and free of time zones.
+    at = (F.datediff(F.to_date("txn_ts"), F.lit("1970-01-01").cast("date")).cast("decimal(20,6)") * 86400
+          + F.hour("txn_ts") * 3600 + F.minute("txn_ts") * 60 + F.expr("extract(SECOND FROM txn_ts)"))
+    rows = sales.select("consumer_id", "txn_id", "merchant_id", "txn_ts", at.alias("at")).withColumn(
+        "bucket", F.floor(F.col("at") / (60 * minutes)).cast("bigint"))
+    first = rows.select("consumer_id", "bucket", F.col("txn_id").alias("first_txn_id"), F.col("merchant_id").alias("first_merchant_id"),
+                        F.col("txn_ts").alias("first_ts"), F.col("at").alias("first_at"))
+    second = rows.select("consumer_id", F.explode(F.array(F.col("bucket"), F.col("bucket") - 1)).alias("bucket"),
+                         F.col("txn_id").alias("second_txn_id"), F.col("merchant_id").alias("second_merchant_id"), F.col("at").alias("second_at"))
+    gap = F.col("second_at") - F.col("first_at")
+    in_order = (gap > 0) | ((gap == 0) & (F.col("first_txn_id") < F.col("second_txn_id")))
+    return (first.join(second, ["consumer_id", "bucket"])
+            .filter(in_order & (gap <= 60 * minutes) & (F.col("first_merchant_id") != F.col("second_merchant_id")))
+            .select("consumer_id", "first_txn_id", "second_txn_id", "first_merchant_id", "second_merchant_id", "first_ts",
+                    F.floor(gap).cast("bigint").alias("gap_seconds")))
+
+
+def overlapping_consumer_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Store sales that suggest a shared or copied loyalty account; the guest account is left out."""
+    return overlapping_sales(feeds.known_buyer_sales(RawTables(spark, root).store_txn))
+
+
 def _pair_count_fn(n_merchants: int):
     size = n_merchants
 
@@ -269,3 +306,11 @@ SELECT * FROM (
          merchant_a, merchant_b, shared, shared / (ca.c + cb.c - shared) AS jaccard
   FROM pairs JOIN cnt ca ON ca.merchant_id = merchant_a JOIN cnt cb ON cb.merchant_id = merchant_b)
 WHERE rank <= 100"""
+
+OVERLAPPING_CONSUMER_SALES_SQL = feeds.with_sql(feeds.STORE_SALES_SQL) + r"""
+SELECT a.consumer_id, a.txn_id AS first_txn_id, b.txn_id AS second_txn_id, a.merchant_id AS first_merchant_id,
+       b.merchant_id AS second_merchant_id, a.txn_ts AS first_ts,
+       CAST(floor((epoch_us(b.txn_ts) - epoch_us(a.txn_ts)) / 1000000) AS BIGINT) AS gap_seconds
+FROM known_sales a JOIN known_sales b ON a.consumer_id = b.consumer_id AND a.merchant_id <> b.merchant_id
+ AND b.txn_ts BETWEEN a.txn_ts AND a.txn_ts + INTERVAL 10 MINUTE
+ AND (b.txn_ts > a.txn_ts OR b.txn_id > a.txn_id)"""

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from starload.operators.transforms import resolve_load_date, stamp_load_date
-from starload.plans.feeds import CP_FIELDS, OL_FIELDS, ONLINE_ORDERS_SQL, online_data_lines, online_orders, with_sql
+from starload.plans.feeds import CP_FIELDS, OL_FIELDS, STORE_COLUMNS, ONLINE_ORDERS_SQL, online_data_lines, online_orders, with_sql
 from starload.sinks.staging import write_staged
 from starload.sources.files import read_staged
 
@@ -162,6 +162,24 @@ def stage_ol_by_file_date(lines: DataFrame, staging_root: str,
     return write_staged(staged, staging_root, "OL", keep_history=True)
 
 
+def stage_store_history(store_txn: DataFrame, staging_root: str) -> int:
+    """Stage store transaction versions under the date of their change, replacing only the dates present.
+
+    Repeated rows are kept.  Transaction ids can be looked up without reading every date.
+    """
+    staged = store_txn.select(*STORE_COLUMNS, F.to_date("updated_at").alias("ins_ts"))
+    return write_staged(staged, staging_root, "SB", keep_history=True, lookup_columns=("txn_id",))
+
+
+def find_staged(staged: DataFrame, column: str, values: Sequence) -> DataFrame:
+    """The staged rows of all load dates whose ``column`` is one of ``values``.
+
+    The values are part of the scan's filter, so files skip row groups by
+    their ranges and Bloom filters.  Meant for the lists that people look up.
+    """
+    return staged.filter(F.col(column).isin(sorted(set(values))))
+
+
 def stage_new_files(spark: SparkSession, lines: DataFrame, manifest: DataFrame, staging_root: str,
                     checkpoint: _dt.datetime, checkpoint_path: str | None = None) -> DataFrame:
     """Stage the OL files announced after ``checkpoint``; return them.
@@ -209,3 +227,9 @@ def announced_not_landed(lines: DataFrame, manifest: DataFrame) -> DataFrame:
 
 LANDED_ORDER_FACTS_SQL = with_sql(ONLINE_ORDERS_SQL) + r"""
 SELECT txn_id, consumer_id, merchant_id, txn_date, amount, file_name, line_no FROM ol_orders_all"""
+
+STAGED_TRANSACTIONS_SQL = r"""
+SELECT txn_id, consumer_id, merchant_id, txn_ts, amount, item_count, payment_type, status, updated_at,
+       CAST(updated_at AS DATE) AS ins_ts
+FROM store_txn WHERE txn_id IN (
+  SELECT txn_id FROM store_txn WHERE amount IS NOT NULL GROUP BY txn_id ORDER BY max(amount) DESC, txn_id LIMIT 100)"""

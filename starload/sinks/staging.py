@@ -11,7 +11,7 @@ class EmptyLoadError(ValueError):
 
 
 def write_staged(df: DataFrame, staging_root: str, name: str, keep_history: bool = False,
-                 sub_partitions: tuple[str, ...] = ()) -> int:
+                 sub_partitions: tuple[str, ...] = (), lookup_columns: tuple[str, ...] = ()) -> int:
     """Write ``df`` under ``<staging_root>/<name>`` partitioned by ``ins_ts``.
 
     By default the whole dataset is replaced, so only the newest load date
@@ -21,6 +21,8 @@ def write_staged(df: DataFrame, staging_root: str, name: str, keep_history: bool
     an observation during the write rather than by a second pass.
     ``sub_partitions`` nests further partition columns below ``ins_ts`` (for
     example the landed file name, so one file can be replaced on its own).
+    ``lookup_columns`` get Bloom filters, by which a search for single values
+    skips the parts of files that can't hold them.
     """
     if "ins_ts" not in df.columns:
         raise ValueError("stamp the load date (ins_ts) before staging")
@@ -35,6 +37,8 @@ def write_staged(df: DataFrame, staging_root: str, name: str, keep_history: bool
         # split a large date over several tasks.
         observed = observed.hint("rebalance", "ins_ts", *sub_partitions)
     (observed.write
+     .options(**{f"parquet.bloom.filter.enabled#{c}": "true" for c in lookup_columns})
+     .option("parquet.bloom.filter.adaptive.enabled", "true")
      .mode("overwrite")
      .option("partitionOverwriteMode", "dynamic" if keep_history else "static")
      .partitionBy("ins_ts", *sub_partitions)

@@ -1,4 +1,6 @@
-"""Masters of repeated registrations against a brute-force grouping."""
+"""Masters of repeated registrations and overlapping sales against brute force."""
+
+import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
@@ -34,3 +36,15 @@ def test_links_through_others_count(spark):
     assert found == {0: 0, 1: 1, 2: 1, 3: 3, 4: 4, 5: 3, 6: 6, 7: 3, 8: 8, 9: 3}
     none = matching.master_map(people, pairs.filter(F.lit(False)))
     assert all(a == b for a, b in none.collect())
+
+
+def test_overlapping_sales_at_bucket_edges(spark):
+    # Sales made up for the test: around midnight, exactly ten minutes apart, a microsecond more, and at one instant.
+    base = dt.datetime(2024, 3, 30, 23, 50)
+    moves = [0, 0, 1, 599.999999, 600, 600.000001, 1199, 1200, 1200, 86400, 87000]
+    rows = [(7 if i != 6 else 8, i, i % 3, base + dt.timedelta(seconds=s)) for i, s in enumerate(moves)]
+    expected = sorted((a[0], a[1], b[1], a[2], b[2], a[3], int((b[3] - a[3]).total_seconds()))
+                      for a in rows for b in rows if a[0] == b[0] and a[2] != b[2] and (a[3], a[1]) < (b[3], b[1])
+                      and b[3] - a[3] <= dt.timedelta(minutes=10))
+    sales = spark.createDataFrame(rows, "consumer_id long, txn_id long, merchant_id long, txn_ts timestamp_ntz")
+    assert sorted(map(tuple, matching.overlapping_sales(sales).collect())) == expected and len(expected) > 5
