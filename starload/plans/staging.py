@@ -22,8 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
+from starload.functions import text as T
 from starload.operators.transforms import resolve_load_date, stamp_load_date
 from starload.plans.feeds import CP_FIELDS, OL_FIELDS, STORE_COLUMNS, ONLINE_ORDERS_SQL, online_data_lines, online_orders, with_sql
+from starload.session import path_exists
 from starload.sinks.staging import write_staged
 from starload.sources.files import read_staged
 
@@ -181,30 +183,32 @@ def find_staged(staged: DataFrame, column: str, values: Sequence) -> DataFrame:
 
 
 def stage_new_files(spark: SparkSession, lines: DataFrame, manifest: DataFrame, staging_root: str,
-                    checkpoint: _dt.datetime, checkpoint_path: str | None = None) -> DataFrame:
+                    checkpoint: _dt.datetime | None = None, checkpoint_path: str | None = None) -> DataFrame:
     """Stage the OL files announced after ``checkpoint``; return them.
 
-    A file is due when it has landed and its earliest ``OL`` announcement
-    (feed name in any case) is after the checkpoint.  Due files are staged
-    under their file date with history kept, so a rerun from the same
-    checkpoint rewrites the same partitions instead of adding copies.  The
-    new checkpoint (the greatest first announcement) is written only after
-    the staging write has committed.
+    Without ``checkpoint`` the run goes on from the one that the last run left
+    in ``checkpoint_path``, or from the beginning.  A file is due when it has
+    landed and its earliest ``OL`` announcement (feed name in any case) is
+    after the checkpoint.  The dates of due files are staged whole, with the
+    files announced for them before, so a rerun replaces partitions instead of
+    adding copies.  The new checkpoint (the greatest first announcement) is
+    written only after the staging write has committed.
     """
+    if checkpoint is None:
+        checkpoint = last_checkpoint(spark, checkpoint_path) or _dt.datetime(1970, 1, 1)
     first_seen = (manifest.filter(F.upper(F.trim("feed")) == "OL")
                   .groupBy("file_name").agg(F.min("landed_at").alias("first_landed")))
     landed_files = lines.select("file_name").distinct()
     data = online_data_lines(lines)
     due_names = first_seen.filter(F.col("first_landed") > F.lit(checkpoint)).join(landed_files, "file_name")
-    due_lines = data.join(due_names.select("file_name"), "file_name", "left_semi")
+    due_dates = due_names.select(T.file_date("file_name").alias("file_date")).distinct()
+    due_lines = data.join(due_dates, "file_date", "left_semi").join(first_seen, "file_name", "left_semi")
     counts = data.groupBy("file_name").agg(F.count(F.lit(1)).alias("data_rows"))
     report = (due_names.join(counts, "file_name", "left")
               .select("file_name", "first_landed", F.coalesce("data_rows", F.lit(0)).cast("bigint").alias("data_rows")))
-    # Each file is its own partition below its date, so restaging a file
-    # replaces exactly that file and leaves other files of the date alone.
     if not due_lines.isEmpty():
-        write_staged(due_lines.select(*OL_FIELDS, "line_no", F.col("file_date").alias("ins_ts"), "file_name"),
-                     staging_root, "OL", keep_history=True, sub_partitions=("file_name",))
+        write_staged(due_lines.select(*OL_FIELDS, "file_name", "line_no", F.col("file_date").alias("ins_ts")),
+                     staging_root, "OL", keep_history=True)
     if checkpoint_path is not None:
         # Written only after the staging write has committed; a run with
         # nothing due keeps the checkpoint of the run before.
@@ -215,6 +219,14 @@ def stage_new_files(spark: SparkSession, lines: DataFrame, manifest: DataFrame,
     return report
 
 
+def last_checkpoint(spark: SparkSession, checkpoint_path: str | None) -> _dt.datetime | None:
+    """The checkpoint that the last run left, None before the first one."""
+    path = f"{checkpoint_path}/checkpoint"
+    if checkpoint_path is None or not path_exists(spark, f"{path}/_SUCCESS"):
+        return None
+    return spark.read.parquet(path).first()["checkpoint"]
+
+
 def announced_not_landed(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     """OL announcements whose file never landed."""
     ann = manifest.filter(F.upper(F.trim("feed")) == "OL").select("file_name").distinct()

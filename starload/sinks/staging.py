@@ -11,7 +11,7 @@ class EmptyLoadError(ValueError):
 
 
 def write_staged(df: DataFrame, staging_root: str, name: str, keep_history: bool = False,
-                 sub_partitions: tuple[str, ...] = (), lookup_columns: tuple[str, ...] = ()) -> int:
+                 lookup_columns: tuple[str, ...] = ()) -> int:
     """Write ``df`` under ``<staging_root>/<name>`` partitioned by ``ins_ts``.
 
     By default the whole dataset is replaced, so only the newest load date
@@ -19,8 +19,6 @@ def write_staged(df: DataFrame, staging_root: str, name: str, keep_history: bool
     ``df`` are replaced and earlier load dates survive.  An empty input is
     refused before anything is written.  Returns the rows written, counted by
     an observation during the write rather than by a second pass.
-    ``sub_partitions`` nests further partition columns below ``ins_ts`` (for
-    example the landed file name, so one file can be replaced on its own).
     ``lookup_columns`` get Bloom filters, by which a search for single values
     skips the parts of files that can't hold them.
     """
@@ -30,17 +28,17 @@ def write_staged(df: DataFrame, staging_root: str, name: str, keep_history: bool
         raise EmptyLoadError(f"refusing to stage an empty {name} feed")
     obs = Observation(f"staged_{name}")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    if keep_history or sub_partitions:
+    if keep_history:
         # Rows of many load dates: without this every task would write a
         # small file into every date.  Rebalancing on the partition columns
         # lets adaptive execution give each date few, evenly sized files and
         # split a large date over several tasks.
-        observed = observed.hint("rebalance", "ins_ts", *sub_partitions)
+        observed = observed.hint("rebalance", "ins_ts")
     (observed.write
      .options(**{f"parquet.bloom.filter.enabled#{c}": "true" for c in lookup_columns})
      .option("parquet.bloom.filter.adaptive.enabled", "true")
      .mode("overwrite")
      .option("partitionOverwriteMode", "dynamic" if keep_history else "static")
-     .partitionBy("ins_ts", *sub_partitions)
+     .partitionBy("ins_ts")
      .parquet(f"{staging_root.rstrip('/')}/{name}"))
     return int(obs.get["rows"])

@@ -86,9 +86,21 @@ def test_stage_new_files_reruns_stage_each_file_once(spark, scratch):
     # A rerun from the old checkpoint rewrites the same files: nothing is doubled.
     staging.stage_new_files(spark, raw.online_lines, raw.feed_manifest, scratch, start, f"{scratch}/ctl").collect()
     assert spark.read.parquet(f"{scratch}/OL").count() == staged
-    # From the advanced checkpoint nothing is due.
-    advanced = spark.read.parquet(f"{scratch}/ctl/checkpoint").first()[0]
-    assert staging.stage_new_files(spark, raw.online_lines, raw.feed_manifest, scratch, advanced).count() == 0
+    # The next run goes on from the checkpoint that this one left: nothing is due.
+    assert staging.stage_new_files(spark, raw.online_lines, raw.feed_manifest, scratch, checkpoint_path=f"{scratch}/ctl").count() == 0
+
+
+def test_new_files_join_a_date_staged_by_another_job(spark, scratch):
+    # Order files and announcements made up for the test.
+    schema = "file_name string, line_no long, line string"
+    one, two = [[(f"ol_txn_20240101_n0{n}.psv", i, f"{n}{i}|||||") for i in (1, 2, 3)] for n in (1, 2)]
+    said = [(f"ol_txn_20240101_n0{n}.psv", "OL", dt.datetime(2024, 1, n)) for n in (1, 2)]
+    manifest = spark.createDataFrame(said, "file_name string, feed string, landed_at timestamp_ntz")
+    staging.stage_ol_by_file_date(spark.createDataFrame(one, schema), scratch)
+    due = staging.stage_new_files(spark, spark.createDataFrame(one + two, schema), manifest, scratch, dt.datetime(2024, 1, 1))
+    assert [r.file_name for r in due.collect()] == [two[0][0]]
+    staged = mart.read_staged(spark, scratch, "OL")
+    assert sorted(r.txn_id for r in staged.collect()) == ["12", "13", "22", "23"]
 
 
 def test_history_staging_is_order_independent(spark, scratch):
