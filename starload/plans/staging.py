@@ -27,7 +27,8 @@ from starload.operators.transforms import resolve_load_date, stamp_load_date
 from starload.plans.feeds import CP_FIELDS, OL_FIELDS, STORE_COLUMNS, ONLINE_ORDERS_SQL, online_data_lines, online_orders, with_sql
 from starload.session import path_exists
 from starload.sinks.staging import write_staged
-from starload.sources.files import read_staged
+from starload.sources.announced import read_announced_lines
+from starload.sources.files import VERBATIM, read_staged
 
 DEFAULT_FEED_ORDER = ("OL", "SB", "1CP")
 
@@ -144,6 +145,67 @@ def load_landed_order_files(spark: SparkSession, lines: DataFrame, staging_root:
         "txn_id", "consumer_id", "merchant_id", "txn_date", "amount", "file_name", "line_no")
 
 
+def load_announced_order_files(spark: SparkSession, manifest: DataFrame, landing_uri: str, staging_root: str,
+                               load_date: str | _dt.date | None = None) -> DataFrame:
+    """Stage the lines of the order files that ``manifest`` announces and return their data lines as text fields.
+
+    The files are read once, from ``landing_uri`` itself.  Missing and empty
+    files don't stop the run; ``OL_UNUSABLE`` beside the staged lines names them.
+    A manifest that announces no order file at all is refused.
+    """
+    announced = manifest.filter(F.upper("feed") == "OL").select("file_name")
+    write_staged(stamp_load_date(read_announced_lines(announced, landing_uri), load_date), staging_root, "OL_ANNOUNCED")
+    lines = read_staged(spark, staging_root, "OL_ANNOUNCED")
+    unusable_files(lines).write.mode("overwrite").parquet(f"{staging_root}/OL_UNUSABLE")
+    return online_data_lines(lines).select("file_name", "line_no", *OL_FIELDS)
+
+
+def unusable_files(lines: DataFrame) -> DataFrame:
+    """(file_name, problem) for files in ``lines``, as ``read_announced_lines`` gives them, that are ``missing`` or have ``no data line``."""
+    has_data = (F.col("line_no") > 1) & (T.drop_one_trailing_cr("line") != "")
+    files = lines.groupBy("file_name").agg(F.max("line_no").alias("lines"), F.count_if(has_data).alias("data_lines"))
+    return files.filter("data_lines = 0").select(
+        "file_name", F.when(F.col("lines").isNull(), "missing").otherwise("no data line").alias("problem"))
+
+
+# --------------------------------------------------------------------------
+# Registration files whose layout changes
+# --------------------------------------------------------------------------
+
+def stage_changed_layouts(spark: SparkSession, lines: DataFrame, staging_root: str) -> DataFrame:
+    """Stage registration files by the column names in their own headers; return the whole staged dataset.
+
+    ``lines`` holds (file_name, line_no, line) of pipe files, as
+    ``read_landed_lines`` gives them.  Columns may stand anywhere, in any
+    letter case, and may be absent, which leaves them null.  Every file is a
+    partition of its own below its file date, so runs may bring the files in any
+    order and repeat them.  :func:`changed_layouts` tells how files differ.
+    """
+    clean = lines.select("file_name", "line_no", T.drop_one_trailing_cr("line").alias("line"))
+    headers = clean.filter("line_no = 1").select("file_name", F.transform(
+        T.split_pipe_fields("line"), lambda name: F.lower(T.field_value(name))).alias("header"))
+    width = headers.agg(F.max(F.size("header"))).first()[0] or 1
+    fields = F.from_csv("line", ", ".join(f"_{i} string" for i in range(width)), {"sep": "|", **VERBATIM})
+    data = clean.filter((F.col("line_no") > 1) & (F.trim("line") != "")).withColumn("row", fields)
+    # One array per line, made before the join, so that a line is parsed once.
+    values = data.select("file_name", F.explode(F.array(F.array(*(F.col(f"row._{i}") for i in range(width))))).alias("values"))
+    day = T.file_date("file_name").alias("ins_ts")
+    rows = values.join(headers, "file_name").select(
+        *(F.get("values", F.array_position("header", F.lit(c)).cast("int") - 1).alias(c) for c in CP_FIELDS), "file_name", day)
+    write_staged(rows, staging_root, "1CP_BY_FILE", keep_history=True, by_file=True)
+    known = F.array(*map(F.lit, CP_FIELDS))
+    layouts = headers.select("file_name", F.array_except(known, "header").alias("missing"),
+                             F.array_except("header", known).alias("unknown"), day)
+    write_staged(layouts, staging_root, "1CP_LAYOUTS", keep_history=True, by_file=True)
+    return read_staged(spark, staging_root, "1CP_BY_FILE").select(*CP_FIELDS, "ins_ts")
+
+
+def changed_layouts(spark: SparkSession, staging_root: str) -> DataFrame:
+    """(file_name, missing, unknown) for staged registration files that lack columns or bring others."""
+    layouts = read_staged(spark, staging_root, "1CP_LAYOUTS")
+    return layouts.filter("size(missing) + size(unknown) > 0").select("file_name", "missing", "unknown")
+
+
 # --------------------------------------------------------------------------
 # History-keeping staging of OL by file date
 # --------------------------------------------------------------------------

@@ -11,7 +11,7 @@ class EmptyLoadError(ValueError):
 
 
 def write_staged(df: DataFrame, staging_root: str, name: str, keep_history: bool = False,
-                 lookup_columns: tuple[str, ...] = ()) -> int:
+                 lookup_columns: tuple[str, ...] = (), by_file: bool = False) -> int:
     """Write ``df`` under ``<staging_root>/<name>`` partitioned by ``ins_ts``.
 
     By default the whole dataset is replaced, so only the newest load date
@@ -20,8 +20,10 @@ def write_staged(df: DataFrame, staging_root: str, name: str, keep_history: bool
     refused before anything is written.  Returns the rows written, counted by
     an observation during the write rather than by a second pass.
     ``lookup_columns`` get Bloom filters, by which a search for single values
-    skips the parts of files that can't hold them.
+    skips the parts of files that can't hold them.  With ``by_file`` each
+    ``file_name`` is a partition below its date, replaced on its own.
     """
+    parts = ["ins_ts", "file_name"] if by_file else ["ins_ts"]
     if "ins_ts" not in df.columns:
         raise ValueError("stamp the load date (ins_ts) before staging")
     if df.isEmpty():
@@ -33,12 +35,12 @@ def write_staged(df: DataFrame, staging_root: str, name: str, keep_history: bool
         # small file into every date.  Rebalancing on the partition columns
         # lets adaptive execution give each date few, evenly sized files and
         # split a large date over several tasks.
-        observed = observed.hint("rebalance", "ins_ts")
+        observed = observed.hint("rebalance", *parts)
     (observed.write
      .options(**{f"parquet.bloom.filter.enabled#{c}": "true" for c in lookup_columns})
      .option("parquet.bloom.filter.adaptive.enabled", "true")
      .mode("overwrite")
      .option("partitionOverwriteMode", "dynamic" if keep_history else "static")
-     .partitionBy("ins_ts")
+     .partitionBy(*parts)
      .parquet(f"{staging_root.rstrip('/')}/{name}"))
     return int(obs.get["rows"])

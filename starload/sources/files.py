@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Reader options that keep text exactly as written between separators.
-_VERBATIM = {
+VERBATIM = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "escape": '"',
@@ -27,7 +27,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     (INT, BIGINT, DOUBLE, BOOLEAN, DATE, TIMESTAMP, else STRING), so a zip
     code such as ``00501`` comes back as the number 501.
     """
-    reader = spark.read.option("header", "true").options(**_VERBATIM)
+    reader = spark.read.option("header", "true").options(**VERBATIM)
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", "true").csv(path)
@@ -58,7 +58,7 @@ def read_delimited(spark: SparkSession, path: str, sep: str = "|") -> DataFrame:
     into columns (this is how landed file names are carried along).
     """
     return (spark.read.option("header", "true").option("sep", sep)
-            .option("inferSchema", "false").options(**_VERBATIM)
+            .option("inferSchema", "false").options(**VERBATIM)
             .option("recursiveFileLookup", "false")
             .csv(path))
 
@@ -72,7 +72,7 @@ def read_remote_delimited(spark: SparkSession, base_uri: str, name: str, sep: st
     such as ``fs.sftp.*`` are passed through as reader options, so executors
     read the files in parallel instead of one machine downloading them.
     """
-    reader = spark.read.option("header", "true").option("sep", sep).options(**_VERBATIM)
+    reader = spark.read.option("header", "true").option("sep", sep).options(**VERBATIM)
     for k, v in (fs_options or {}).items():
         reader = reader.option(k, v)
     return reader.csv(f"{base_uri.rstrip('/')}/{name}")
@@ -87,7 +87,7 @@ def with_file_name(df: DataFrame, root: str, name: str = "file_name") -> DataFra
 def read_landed_delimited(spark: SparkSession, landing_root: str, source_dir: str, sep: str = "|") -> DataFrame:
     """Every delimited file below ``<landing_root>/<source_dir>`` as text columns,
     with ``file_name`` = the file's path relative to ``landing_root``."""
-    df = (spark.read.option("header", "true").option("sep", sep).options(**_VERBATIM)
+    df = (spark.read.option("header", "true").option("sep", sep).options(**VERBATIM)
           .option("recursiveFileLookup", "true").csv(f"{landing_root.rstrip('/')}/{source_dir}"))
     return with_file_name(df, landing_root)
 

@@ -3,10 +3,12 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import assert_same, data_dir, duck
 from starload.plans import staging
 from starload.sinks.staging import EmptyLoadError
+from starload.sources import announced
 from starload.sources.files import read_landed_lines
 from starload.tables import RawTables
 
@@ -56,3 +58,48 @@ def test_files_without_data_lines_are_refused(spark, scratch):
     with pytest.raises(EmptyLoadError):
         staging.load_landed_order_files(spark, lines, scratch)
     assert spark.read.parquet(f"{scratch}/OL_LINES").count() == 1
+
+
+def test_announced_files_are_read_where_they_lie(spark, scratch, monkeypatch):
+    # Files and announcements made up for the test.
+    monkeypatch.setattr(announced, "BATCH_BYTES", 50)
+    many = [f"{i}|{i % 7}|2024-01-02|1.50|3|\"web|gift\"" for i in range(1, 40)]
+    land(scratch, "in/a_20240101.psv", "header\r\n1|2||4|5\r\n\r\n\n7|ü|c|d|e|f|g")
+    land(scratch, "in/b_20240101.psv", "9|9|9|9|9|9\n" + "\n".join(many) + "\n")
+    land(scratch, "in/empty.psv", "")
+    land(scratch, "in/header_only.psv", "1|2|3|4|5|6\n\r\n")
+    land(scratch, "in/unannounced.psv", "h\n1|1|1|1|1|1\n")
+    manifest = spark.createDataFrame(
+        [("in/a_20240101.psv", "OL"), ("in/a_20240101.psv", "ol"), ("in/b_20240101.psv", "Ol"), ("in/empty.psv", "OL"),
+         ("in/header_only.psv", "OL"), ("in/gone.psv", "OL"), ("in/unannounced.psv", "1CP")], "file_name string, feed string")
+    rows = staging.load_announced_order_files(spark, manifest, f"file://{scratch}", f"{scratch}/staging")
+    expected = [("in/a_20240101.psv", 2, "1", "2", None, "4", "5", None), ("in/a_20240101.psv", 5, "7", "ü", "c", "d", "e", "f")]
+    expected += [("in/b_20240101.psv", i + 1, str(i), str(i % 7), "2024-01-02", "1.50", "3", "web|gift") for i in range(1, 40)]
+    assert sorted(map(tuple, rows.collect()), key=lambda r: r[:2]) == expected
+    problems = dict(map(tuple, spark.read.parquet(f"{scratch}/staging/OL_UNUSABLE").collect()))
+    assert problems == {"in/empty.psv": "no data line", "in/header_only.psv": "no data line", "in/gone.psv": "missing"}
+
+
+def test_values_follow_the_header_of_their_file(spark, scratch):
+    # Registration files made up for the test: two of one date, in different layouts.
+    files = {
+        "cp_20240105_n00.psv": ["consumer_id|consumer_name|segment|registered_on|child_id|child_name|child_birth_date",
+                                '1|"A ""B"" | C"|FAMILY|2024-01-05|||', "1|short"],
+        "cp_20240105_n01.psv": ["ZIP|note|CONSUMER_ID\r", "00501|x| 2 \r", "00501|x| 2 \r", "\r"],
+        "cp_20240801_n00.psv": ["Zip|Consumer_Id", "10001|3"],
+    }
+    def lines(*names):
+        return spark.createDataFrame([(n, i, line) for n in names for i, line in enumerate(files[n], 1)],
+                                     "file_name string, line_no long, line string")
+    def staged(root, *runs):
+        for run in runs:
+            found = staging.stage_changed_layouts(spark, lines(*run), f"{scratch}/{root}")
+        return sorted(map(tuple, found.select("consumer_id", "consumer_name", "segment", "zip", "child_id", F.col("ins_ts").cast("string")).collect()), key=str)
+    first, second, third = files
+    expected = sorted([("1", 'A "B" | C', "FAMILY", None, None, "2024-01-05"), ("1", "short", None, None, None, "2024-01-05"),
+                       (" 2 ", None, None, "00501", None, "2024-01-05"), (" 2 ", None, None, "00501", None, "2024-01-05"),
+                       ("3", None, None, "10001", None, "2024-08-01")], key=str)
+    assert staged("once", list(files)) == expected
+    assert staged("several", [third], [second], [first], [second]) == expected
+    layouts = {r.file_name: (set(r.missing), r.unknown) for r in staging.changed_layouts(spark, f"{scratch}/several").collect()}
+    assert layouts[first] == ({"zip"}, []) and layouts[second][1] == ["note"] and len(layouts) == 3
