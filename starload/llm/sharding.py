@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starload.llm.ranking import rank_in_groups
+from starload.session import shared_root
 
 MAX_CELLS = 1 << 12       # bounds the tables of cells that tasks share
-TEXT_BYTES = 7            # bytes of a text value, after the prefix that all values share, that order it
 
 
 def curve_positions(dimensions: int, bits: int) -> list[int]:
@@ -61,35 +61,54 @@ def _trailing_ones(i: int) -> int:
     return (~i & i + 1).bit_length() - 1
 
 
-def _ordinals(docs: DataFrame, columns: Sequence[str]) -> list[Column]:
-    """Each column as a number that keeps its order; null is the least."""
-    texts = [c for c in columns if isinstance(docs.schema[c].dataType, T.StringType)]
-    ends = docs.agg(*(f(F.col(c)).alias(f"{n}_{i}") for i, c in enumerate(texts)
-                      for n, f in (("low", F.min), ("high", F.max)))).first() if texts else None
-    found = []
-    for c in columns:
-        if c in texts:
-            i = texts.index(c)
-            low, high = ((ends[f"{n}_{i}"] or "").encode() for n in ("low", "high"))
-            shared = next((k for k, (a, b) in enumerate(zip(low, high)) if a != b), min(len(low), len(high)))
-            part = F.substring(F.encode(F.col(c), "utf-8"), shared + 1, TEXT_BYTES)
-            number = F.conv(F.rpad(F.hex(part), 2 * TEXT_BYTES, "0"), 16, 10).cast("long")
-        else:
-            number = F.col(c).cast("double")
-        found.append(F.coalesce(number, F.lit(-1 if c in texts else float("-inf"))).cast("double"))
+def _text_cuts(docs: DataFrame, columns: Sequence[str], cells: int) -> dict[str, list[str]]:
+    """Per text column, the values that end its ranges of equally many rows, in the order of whole values.
+
+    Values are counted and sorted by Spark; a running count over the sorted
+    parts says where each range ends, so only the ends come to the driver.
+    """
+    if not columns:
+        return {}
+    shared_root(docs.sparkSession)
+    values = docs.select(F.explode(F.array(*(F.struct(F.lit(c).alias("column"), _value(docs, c).alias("value"))
+                                             for c in columns))).alias("v")).select("v.*")
+    # Kept as written, so that the parts stay the same for both uses.
+    counts = (values.groupBy("column", "value").agg(F.count(F.lit(1)).alias("rows")).orderBy("column", "value")
+              .withColumn("part", F.spark_partition_id()).checkpoint())
+    before = Window.partitionBy("column").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = counts.groupBy("column", "part").agg(F.sum("rows").alias("n")).select(
+        "column", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"),
+        F.sum("n").over(Window.partitionBy("column")).alias("total"))
+    inside = Window.partitionBy("column", "part").orderBy("value")
+    ends = counts.withColumn("inside", F.sum("rows").over(inside)).join(F.broadcast(parts), ["column", "part"]).withColumn(
+        "end", F.col("first") + F.col("inside"))
+    cuts = ends.filter(f"end < total AND end * {cells} div total > (end - rows) * {cells} div total")
+    found = {c: [] for c in columns}
+    for row in cuts.select("column", "value").collect():
+        found[row["column"]].append(row["value"])
     return found
 
 
+def _value(docs: DataFrame, column: str) -> Column:
+    """The column with null as its least value."""
+    if isinstance(docs.schema[column].dataType, T.StringType):
+        return F.coalesce(F.col(column), F.lit(""))
+    return F.coalesce(F.col(column).cast("double"), F.lit(float("-inf")))
+
+
 def curve_index(docs: DataFrame, columns: Sequence[str], bits: int) -> Column:
     """The place on the curve of a row's cell, from ranges over all rows that hold equally many."""
     cells = 1 << bits
-    ordinals = _ordinals(docs, columns)
-    shares = [i / cells for i in range(1, cells)]
-    cuts = docs.agg(*(F.percentile_approx(o, shares, 10_000).alias(f"c{i}") for i, o in enumerate(ordinals))).first()
+    texts = [c for c in columns if isinstance(docs.schema[c].dataType, T.StringType)]
+    cuts = _text_cuts(docs, texts, cells)
+    numbers = [c for c in columns if c not in texts]
+    if numbers:
+        shares = [i / cells for i in range(1, cells)]
+        found = docs.agg(*(F.percentile_approx(_value(docs, c), shares, 10_000) for c in numbers)).first()
+        cuts |= {c: sorted(set(ends or [])) for c, ends in zip(numbers, found)}
     cell = F.lit(0)
-    for i, ordinal in enumerate(ordinals):
-        over = sorted(set(cuts[i] or []))
-        cell = cell * cells + sum((F.when(ordinal > cut, 1).otherwise(0) for cut in over), F.lit(0))
+    for c in columns:
+        cell = cell * cells + sum((F.when(_value(docs, c) > end, 1).otherwise(0) for end in cuts[c]), F.lit(0))
     positions = F.expr(f"array({', '.join(map(str, curve_positions(len(columns), bits)))})")
     return F.element_at(positions, cell.cast("int") + 1)
 
@@ -99,7 +118,7 @@ def hilbert_shards(docs: DataFrame, columns: Sequence[str] = ("source", "lang",
     """``docs`` plus ``shard`` (0 to shards - 1) and ``slot`` (place in the shard, from 0).
 
     Shards are runs of the curve whose row counts differ by one at most.  Rows
-    of one cell are ordered by doc_id.  Nulls in ``columns`` come first.
+    of one cell are ordered by doc_id.  Nulls in ``columns`` come first, with empty texts.
     Repeated rows each get a slot.  Columns named shard or slot are replaced.
     """
     if 1 << bits * len(columns) > MAX_CELLS:

@@ -174,6 +174,24 @@ def test_fullest_combination_matches_brute_force():
         assert sum(length * k for length, k in chosen.items()) == max(s for s in sums if s <= room)
 
 
+def test_shards_follow_the_curve_over_whole_values(spark):
+    # Sources made up for the test: they differ only after a long common part.
+    sources = [None, "", "common_crawl_dump_2021", "common_crawl_dump_2023", "common_crawl_dump_2023b", "wiki"]
+    rows = [(i, "text", sources[i % 6], i * 37 % 240) for i in range(240)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
+    found = sharding.hilbert_shards(docs.repartition(5), ["source", "n_chars"], shards=6, bits=2).collect()
+
+    def cells(values):
+        ordered = sorted(values)
+        ends = [ordered[-(-len(ordered) * i // 4) - 1] for i in (1, 2, 3)]
+        return [sum(v > end for end in ends) for v in values]
+
+    curve = sharding.curve_positions(2, 2)
+    places = [curve[a * 4 + b] for a, b in zip(cells([r[2] or "" for r in rows]), cells([r[3] for r in rows]))]
+    in_order = [places[r["doc_id"]] for r in sorted(found, key=lambda r: (r["shard"], r["slot"]))]
+    assert in_order == sorted(places) and len(set(places)) == 16
+
+
 def test_shards_are_runs_of_equal_length(odd, odd_rows):
     rows = sharding.hilbert_shards(odd, ["source", "lang", "n_chars"], shards=4, bits=2).collect()
     assert len(rows) == len(odd_rows)
