@@ -24,6 +24,7 @@ from starload.plans.sales import with_category
 from starload.tables import RawTables
 
 HLL_RELATIVE_SD = 0.01      # sketch standard error (2^14 registers)
+TRACKED_VALUES = 10_000    # values that a summary of frequent ones keeps
 QUANTILE_ACCURACY = 10000   # rank error at most n / 10000
 
 
@@ -62,10 +63,18 @@ def approx_amount_quantiles_df(store_txn: DataFrame, merchant: DataFrame) -> Dat
 
 
 def approx_top_consumers_df(store_txn: DataFrame, k: int = 100) -> DataFrame:
-    s = feeds.store_sales(store_txn).filter(F.col("consumer_id").isNotNull())
-    counts = s.groupBy("consumer_id").agg(F.count(F.lit(1)).alias("c"))
-    top = counts.orderBy(F.col("c").desc(), F.col("consumer_id").asc()).limit(k)
-    return top.select("consumer_id", F.col("c").cast("double").alias("est_sales"))
+    return heavy_hitters(feeds.store_sales(store_txn), "consumer_id", k).select(
+        "consumer_id", F.col("n").cast("double").alias("est_sales"))
+
+
+def heavy_hitters(rows: DataFrame, column: str, k: int) -> DataFrame:
+    """(column, n): at most ``k`` of the most frequent values with estimated counts; nulls are ignored.
+
+    Each task keeps a summary of ``TRACKED_VALUES`` values however many there
+    are, and counts are off by less than a thousandth of all rows.
+    """
+    found = rows.filter(F.col(column).isNotNull()).agg(F.expr(f"approx_top_k({column}, {int(k)}, {TRACKED_VALUES})").alias("top"))
+    return found.select(F.inline("top").alias(column, "n"))
 
 
 def _uniform(seed: int, key: Column) -> Column:
@@ -122,7 +131,7 @@ def approx_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_top_consumers(spark: SparkSession, root: str) -> DataFrame:
-    """The heaviest consumers by number of store sales, with their counts."""
+    """The heaviest consumers by number of store sales, with estimated counts."""
     return approx_top_consumers_df(RawTables(spark, root).store_txn)
 
 

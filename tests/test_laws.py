@@ -62,6 +62,14 @@ def test_heavy_hitters_guarantee(spark, sf):
         assert abs(est - exact[c]) <= total / 1000
 
 
+def test_heavy_hitters_stand_out_from_many_rare_values(spark):
+    # 200,000 values that occur once, more than a summary keeps, and 20 that make up a third of all rows.
+    rows = spark.range(300_000).selectExpr("CASE WHEN id % 3 = 0 THEN id % 20 ELSE id + 100 END AS v")
+    found = {r.v: r.n for r in approx.heavy_hitters(rows, "v", 100).collect()}
+    assert set(range(20)) <= set(found) and len(found) <= 100
+    assert all(abs(n - (5_000 if v < 20 else 1)) <= 300 for v, n in found.items())
+
+
 def test_sample_counts_exact_and_reproducible(spark, sf):
     a = approx.sampled_txn_audit(spark, sf, seed=7)
     b = approx.sampled_txn_audit(spark, sf, seed=7)
