@@ -4,10 +4,10 @@
   Because the link is equality on a key, its connected components are
   exactly the groups of that key, found with one aggregation;
 * near-duplicate registrations: names within edit distance 2 in the same
-  zip.  Candidate pairs come from a segment index (each name split in three;
-  a name within distance 2 keeps one segment, shifted by at most two), so
-  only pairs sharing a segment are compared, never all pairs of a zip, and
-  the index grows linearly with name length;
+  zip.  Candidate pairs of distinct names come from a segment index (each name
+  split in three; a name within distance 2 keeps one segment, shifted by at
+  most two), so only pairs sharing a segment are compared, never all pairs of
+  a zip, and a name has 15 entries at most, however long it is;
 * merchant pairs sharing customers: each task folds its consumers' merchant
   sets into a dense merchant-by-merchant count matrix, whose size is bounded
   by the merchant master, and the per-task matrices are summed by a shuffle
@@ -86,60 +86,81 @@ def _segment(length: F.Column, i: F.Column):
 
 
 def _segment_index(names: DataFrame) -> DataFrame:
-    """Each name's three segments, keyed by (zip5, length, segment number, text)."""
-    n = names.filter(F.length("norm") > 2).select("consumer_id", "zip5", "norm", F.length("norm").alias("len"))
-    n = n.withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(2))))
+    """(place, name_a): each name's three segments, each with the name's zip5 and length, as a 64-bit hash."""
+    n = names.filter(F.length("norm") > 2).select("*", F.length("norm").alias("len"), F.explode(F.array(*map(F.lit, range(3)))).alias("i"))
     start, seg_len = _segment(F.col("len"), F.col("i"))
-    return n.select("consumer_id", "zip5", "len", "i", F.col("norm").substr(start + 1, seg_len).alias("seg"))
+    return n.select(F.xxhash64("zip5", "len", "i", F.col("norm").substr(start + 1, seg_len)).alias("place"),
+                    F.col("name_id").alias("name_a"))
 
 
 def _segment_probes(names: DataFrame) -> DataFrame:
-    """For each name, the substrings that a segment of a name within distance 2
-    would have to equal: lengths within 2, segment starts shifted by up to 2."""
-    n = names.select("consumer_id", "zip5", "norm", F.length("norm").alias("plen"))
-    n = (n.withColumn("d", F.explode(F.sequence(F.lit(-MAX_EDIT_DISTANCE), F.lit(MAX_EDIT_DISTANCE))))
-         .withColumn("len", F.col("plen") + F.col("d")).filter(F.col("len") > 2)
-         .withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(2))))
-         .withColumn("shift", F.explode(F.sequence(F.lit(-MAX_EDIT_DISTANCE), F.lit(MAX_EDIT_DISTANCE)))))
+    """(place, name_b): for each name, the substrings that a segment of a name
+    within distance 2, as long or shorter, would have to equal.
+
+    With two edits at most, a segment has moved by no more places than it has
+    segments before it, and, counted from the end, after it.
+    """
+    n = names.select("*", F.length("norm").alias("plen"), F.explode(F.array(*map(F.lit, range(MAX_EDIT_DISTANCE + 1)))).alias("d"))
+    n = n.withColumn("len", F.col("plen") - F.col("d")).filter(F.col("len") > 2)
+    n = n.select("*", F.explode(F.array(*map(F.lit, range(3)))).alias("i"))
+    after = MAX_EDIT_DISTANCE - F.col("i")
+    n = n.withColumn("shift", F.explode(F.sequence(F.greatest(-F.col("i"), F.col("d") - after),
+                                                   F.least(F.col("i"), F.col("d") + after))))
     start, seg_len = _segment(F.col("len"), F.col("i"))
     n = n.withColumn("p", start + F.col("shift")).withColumn("sl", seg_len)
     n = n.filter((F.col("p") >= 0) & (F.col("p") + F.col("sl") <= F.col("plen")))
-    return n.select("consumer_id", "zip5", "len", "i", F.col("norm").substr(F.col("p") + 1, F.col("sl")).alias("seg"))
+    return n.select(F.xxhash64("zip5", "len", "i", F.col("norm").substr(F.col("p") + 1, F.col("sl"))).alias("place"),
+                    F.col("name_id").alias("name_b"))
 
 
 def near_duplicate_candidates(names: DataFrame) -> DataFrame:
-    """Pairs (consumer_a < consumer_b) that may be within edit distance 2.
+    """Pairs (name_a < name_b) that hold every two names of a zip within edit distance 2.
 
     Names longer than two characters are split into three segments; a name
-    within distance 2 keeps one segment intact, shifted by at most two
-    places, so probing those few substrings finds every such pair.  Pairs
-    where a name has at most two characters have both names of at most four
-    characters, and those share a string made by at most two deletions.
+    within distance 2 keeps one segment intact, so probing the few places
+    where it can be finds every such pair.  Pairs where a name has at most two
+    characters have both names of at most four characters, and those share a
+    string made by at most two deletions.
     """
-    idx = _segment_index(names).withColumnRenamed("consumer_id", "consumer_a")
-    probe = _segment_probes(names).withColumnRenamed("consumer_id", "consumer_b")
-    long_pairs = idx.join(probe, ["zip5", "len", "i", "seg"]).select("consumer_a", "consumer_b")
+    # The exploded rows are many times the table that Spark estimates them by, so they are never broadcast.
+    long_pairs = _segment_index(names).hint("merge").join(_segment_probes(names), "place")
     short = names.filter(F.length("norm") <= SHORT_NAME).select(
-        "consumer_id", "zip5", F.explode(deletion_variants(F.col("norm"))).alias("v"))
-    short_pairs = (short.withColumnRenamed("consumer_id", "consumer_a")
-                   .join(short.withColumnRenamed("consumer_id", "consumer_b"), ["zip5", "v"])
-                   .select("consumer_a", "consumer_b"))
+        "name_id", F.explode(deletion_variants(F.col("norm"))).alias("v"), "zip5").select("name_id", F.xxhash64("zip5", "v").alias("place"))
+    short_pairs = (short.withColumnRenamed("name_id", "name_a").hint("merge")
+                   .join(short.withColumnRenamed("name_id", "name_b"), "place"))
     both = long_pairs.unionByName(short_pairs)
-    ordered = both.select(F.least("consumer_a", "consumer_b").alias("consumer_a"),
-                          F.greatest("consumer_a", "consumer_b").alias("consumer_b"))
-    return ordered.filter(F.col("consumer_a") < F.col("consumer_b")).distinct()
+    ordered = both.select(F.least("name_a", "name_b").alias("name_a"), F.greatest("name_a", "name_b").alias("name_b"))
+    return ordered.filter(F.col("name_a") < F.col("name_b")).distinct()
 
 
-def near_duplicate_consumers_df(consumer_feed: DataFrame) -> DataFrame:
-    names = consumer_name_keys(consumer_feed).filter(F.col("zip5").isNotNull() & F.col("norm").isNotNull()) \
-        .select("consumer_id", "zip5", "norm")
-    cand = near_duplicate_candidates(names)
-    a = names.select(F.col("consumer_id").alias("consumer_a"), F.col("norm").alias("norm_a"))
-    b = names.select(F.col("consumer_id").alias("consumer_b"), F.col("norm").alias("norm_b"))
+def similar_names(names: DataFrame) -> DataFrame:
+    """(name_a, name_b, distance): different names of one zip within edit distance 2.
+
+    ``names`` has each distinct (zip5, norm) once, under a ``name_id``.
+    """
+    a = names.select(F.col("name_id").alias("name_a"), F.col("norm").alias("norm_a"), F.col("zip5").alias("zip_a"))
+    b = names.select(F.col("name_id").alias("name_b"), F.col("norm").alias("norm_b"), F.col("zip5").alias("zip_b"))
     d = F.levenshtein("norm_a", "norm_b", MAX_EDIT_DISTANCE)
-    return (cand.join(a, "consumer_a").join(b, "consumer_b").withColumn("distance", d)
-            .filter((F.col("distance") >= 0) & (F.col("distance") <= MAX_EDIT_DISTANCE))
-            .select("consumer_a", "consumer_b", F.col("distance").cast("int").alias("distance")))
+    return (near_duplicate_candidates(names).join(a.hint("merge"), "name_a").join(b.hint("merge"), "name_b")
+            .filter("zip_a = zip_b").withColumn("distance", d).filter(F.col("distance") >= 0)
+            .select("name_a", "name_b", F.col("distance").cast("int").alias("distance")))
+
+
+def named_consumers(consumer_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct names (name_id, zip5, norm) and who has them (name_id, consumer_id); name_id is the smallest of these."""
+    consumers = (consumer_name_keys(consumer_feed).filter(F.col("zip5").isNotNull() & F.col("norm").isNotNull())
+                 .select("consumer_id", "zip5", "norm"))
+    names = consumers.groupBy("zip5", "norm").agg(F.min("consumer_id").alias("name_id"))
+    return names, consumers.join(names.hint("merge"), ["zip5", "norm"]).select("name_id", "consumer_id")
+
+
+def near_duplicate_consumers_df(consumer_feed: DataFrame) -> DataFrame:
+    names, members = named_consumers(consumer_feed)
+    same = names.select(F.col("name_id").alias("name_a"), F.col("name_id").alias("name_b"), F.lit(0).alias("distance"))
+    a, b = (members.toDF(f"name_{side}", f"member_{side}") for side in "ab")
+    pairs = similar_names(names).unionByName(same).join(a.hint("merge"), "name_a").join(b.hint("merge"), "name_b")
+    return (pairs.filter("name_a <> name_b OR member_a < member_b")
+            .select(F.least("member_a", "member_b").alias("consumer_a"), F.greatest("member_a", "member_b").alias("consumer_b"), "distance"))
 
 
 # --------------------------------------------------------------------------

@@ -1,6 +1,7 @@
 """Masters of repeated registrations and overlapping sales against brute force."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,3 +49,34 @@ def test_overlapping_sales_at_bucket_edges(spark):
                       and b[3] - a[3] <= dt.timedelta(minutes=10))
     sales = spark.createDataFrame(rows, "consumer_id long, txn_id long, merchant_id long, txn_ts timestamp_ntz")
     assert sorted(map(tuple, matching.overlapping_sales(sales).collect())) == expected and len(expected) > 5
+
+
+def _edits(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_similar_names_equal_brute_force(spark):
+    # Names made up for the test: all strings of one to six letters from a small set, and longer ones.
+    draw = random.Random(5)
+    texts = {"".join(draw.choices("abc", k=draw.randint(0, 9))) for _ in range(400)}
+    names = [(i, "12345" if i % 2 else "54321", t) for i, t in enumerate(sorted(texts))]
+    expected = sorted((a[0], b[0], _edits(a[2], b[2])) for a in names for b in names
+                      if a[0] < b[0] and a[1] == b[1] and _edits(a[2], b[2]) <= 2)
+    found = matching.similar_names(spark.createDataFrame(names, "name_id long, zip5 string, norm string"))
+    assert sorted(map(tuple, found.collect())) == expected and len(expected) > 500
+
+
+def _registrations(spark, names):
+    return spark.createDataFrame([(str(i), n, "12345", "landing/cp/cp_consumers_20240101_n00.psv") for i, n in enumerate(names)],
+                                 "consumer_id string, consumer_name string, zip string, file_name string").select(
+        "*", *[F.lit(None).cast("string").alias(c) for c in ("segment", "registered_on", "child_id", "child_name", "child_birth_date")])
+
+
+def test_exploded_names_are_not_broadcast(spark):
+    plan = matching.near_duplicate_consumers_df(_registrations(spark, ["Ann Lee", "Ann Lea"]))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
