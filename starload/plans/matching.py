@@ -163,6 +163,17 @@ def near_duplicate_consumers_df(consumer_feed: DataFrame) -> DataFrame:
             .select(F.least("member_a", "member_b").alias("consumer_a"), F.greatest("member_a", "member_b").alias("consumer_b"), "distance"))
 
 
+def duplicate_links(consumer_feed: DataFrame) -> DataFrame:
+    """Links (consumer_a, consumer_b) that connect the same consumers as all near-duplicate pairs do.
+
+    Consumers of one name are linked to the first of them only, so a name that
+    many share adds as many links, not their square.
+    """
+    names, members = named_consumers(consumer_feed)
+    return (similar_names(names).select(F.col("name_a").alias("consumer_a"), F.col("name_b").alias("consumer_b"))
+            .union(members.filter("name_id <> consumer_id")))
+
+
 # --------------------------------------------------------------------------
 # One master consumer per person
 # --------------------------------------------------------------------------
@@ -198,7 +209,7 @@ def resolve_duplicate_consumers(spark: SparkSession, root: str) -> DataFrame:
     r = RawTables(spark, root)
     target = f"{new_run_dir(spark, 'masters')}/CONSUMER_MASTER"
     registrations = feeds.registration_rows(r.consumer_feed)
-    master_map(registrations, near_duplicate_consumers_df(r.consumer_feed)).write.parquet(target)
+    master_map(registrations, duplicate_links(r.consumer_feed)).write.parquet(target)
     return merged_consumers(registrations, spark.read.parquet(target), consumer_lifetime_value_df(r.store_txn, r.consumer_feed))
 
 

@@ -77,6 +77,16 @@ def _registrations(spark, names):
         "*", *[F.lit(None).cast("string").alias(c) for c in ("segment", "registered_on", "child_id", "child_name", "child_birth_date")])
 
 
+def test_equal_names_link_to_the_first_only(spark):
+    # Consumers made up for the test.
+    feed = _registrations(spark, ["Ann Lee"] * 30 + ["Ann  LEA"] * 30)
+    assert matching.near_duplicate_consumers_df(feed).count() == 60 * 59 // 2
+    links = matching.duplicate_links(feed)
+    assert links.count() == 59
+    people = spark.range(60).select(F.col("id").alias("consumer_id"))
+    assert {r.master_id for r in matching.master_map(people, links).collect()} == {0}
+
+
 def test_exploded_names_are_not_broadcast(spark):
     plan = matching.near_duplicate_consumers_df(_registrations(spark, ["Ann Lee", "Ann Lea"]))._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
