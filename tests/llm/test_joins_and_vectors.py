@@ -7,8 +7,10 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from starload.llm import centroids, jaccard, whitening
+from starload.operators.components import connected_components
 
 TEXT_SCHEMA = "doc_id long, text string, key long, n long, family string"
 VECTOR_SCHEMA = "vec_id long, embedding array<float>, x string, cluster int"
@@ -91,6 +93,35 @@ def test_similar_sets_share_a_signature(percent):
                 assert set(parts.signatures(a)) & set(parts.signatures(b))
 
 
+def test_common_passages_do_not_tie_families_together(spark):
+    # Texts made up for the test: different ones that all end with the same long notice.
+    notice = " ".join(prose(999, 150))
+    docs = spark.createDataFrame([(n, " ".join(prose(1000 + n, 150)) + " " + notice) for n in range(300)], "doc_id long, text string")
+    families = connected_components(jaccard._agreeing(jaccard._signatures(docs, 4, 85)))
+    largest = families.groupBy("root").count().agg(F.max("count")).first()[0]
+    assert (largest or 0) < 100
+
+
+@pytest.mark.parametrize("percent", [50, 85, 95])
+def test_similar_sets_keep_a_common_signature(percent):
+    parts, draw = jaccard.Parts(percent), np.random.default_rng(percent)
+    for size in [*range(2, 60), 200, 999]:
+        a = np.unique(draw.integers(0, 1 << 63, size, dtype=np.uint64))
+        for swapped in range(size * (100 - percent) // 100 + 1):
+            b = np.unique(np.concatenate([a[draw.permutation(size)[swapped:]], draw.integers(0, 1 << 63, swapped // 2, dtype=np.uint64)]))
+            shared = len(np.intersect1d(a, b))
+            if 100 * shared < percent * (len(a) + len(b) - shared) or shared == max(len(a), len(b)):
+                continue
+            # Signatures that both have are the commonest, in an order of their own.
+            signed = [list(zip(*map(np.ndarray.tolist, parts.spared_signatures(s)))) for s in (a, b)]
+            both = {s for s, _ in signed[0]} & {s for s, _ in signed[1]}
+            kept = []
+            for side in signed:
+                order = sorted(side, key=lambda x: (x[0] not in both, x[0]))
+                kept.append({s for cut in {c for _, c in side} for s, _ in [x for x in order if x[1] == cut][cut % 65_536:]})
+            assert kept[0] & kept[1]
+
+
 def vectors(spark, rows):
     return spark.createDataFrame([(i, v, "own", 5) for i, v in rows], VECTOR_SCHEMA).repartition(3)
 
