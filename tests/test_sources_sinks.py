@@ -153,3 +153,21 @@ def test_remote_delimited_reads_a_uri(spark, scratch):
     _write(f"{scratch}/remote/feed/a.psv", "a|b\n1|x\n2|\n")
     df = files.read_remote_delimited(spark, f"file://{scratch}/remote", "feed")
     assert sorted(tuple(r) for r in df.collect()) == [("1", "x"), ("2", None)]
+
+
+def test_derby_is_not_asked_to_compare_text():
+    from types import SimpleNamespace
+    from starload.sources import jdbc
+
+    class Reader(dict):   # only collects the options; no database is opened
+        def format(self, name):
+            return self
+
+        def option(self, name, value):
+            return Reader(self, **{name: value})
+
+    def options(url):
+        return jdbc._reader(SimpleNamespace(read=Reader()), url, {"driver": "d"})
+
+    assert options("jdbc:derby:memory:made_up")["pushDownPredicate"] == "false"
+    assert "pushDownPredicate" not in options("jdbc:postgresql://made.up/db")
