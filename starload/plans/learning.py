@@ -6,6 +6,7 @@ uses Spark ML, which trains on the distributed feature table.
 from __future__ import annotations
 
 import datetime as _dt
+import math
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
@@ -39,19 +40,64 @@ def rfm_features(store_txn: DataFrame) -> DataFrame:
         (F.datediff(F.lit(REFERENCE_DATE).cast("date"), "last_sale") / 366.0).alias("x3"))
 
 
-def _distances(centers: list[tuple[float, float, float]]) -> list[F.Column]:
+Center = tuple[float, float, float]
+
+
+def _distances(centers: list[Center]) -> list[F.Column]:
+    """Squared distances to each centre."""
     return [sum((F.col(f"x{j + 1}") - F.lit(c[j])) ** 2 for j in range(3)) for c in centers]
 
 
-def _nearest(centers: list[tuple[float, float, float]]) -> F.Column:
-    dist = _distances(centers)
-    best = F.lit(0)
-    best_d = dist[0]
-    for i in range(1, len(dist)):
-        closer = dist[i] < best_d
-        best = F.when(closer, F.lit(i)).otherwise(best)
-        best_d = F.when(closer, dist[i]).otherwise(best_d)
-    return best
+def _nearest(centers: list[Center]) -> F.Column:
+    away = F.array(*_distances(centers))
+    return (F.array_position(away, F.array_min(away)) - 1).cast("int")
+
+
+def _totals(points: DataFrame, centers: list[Center], before: list[Center]) -> dict[int, tuple]:
+    """Per cluster: members, their three sums, and how many came from another cluster of the centres ``before``."""
+    near = _nearest(centers)
+    return {r[0]: tuple(r[1:]) for r in points.groupBy(near.alias("cluster")).agg(
+        F.count(F.lit(1)), F.sum("x1"), F.sum("x2"), F.sum("x3"), F.count_if(near != _nearest(before))).collect()}  # at most k rows
+
+
+def _means(feats: DataFrame, k: int, *totals: dict[int, tuple]) -> list[Center]:
+    """The centres of k clusters from totals over parts of their members."""
+    found = {}
+    for i in set().union(*totals):
+        n, *sums = map(sum, zip(*(t[i][:4] for t in totals if i in t)))
+        found[i] = tuple(s / n for s in sums)
+    for i in set(range(k)) - set(found):  # an emptied cluster restarts at the consumer farthest from every centre
+        away = F.array_min(F.array(*_distances(list(found.values()))))
+        found[i] = tuple(feats.orderBy(away.desc(), "x1", "x2", "x3").select("x1", "x2", "x3").first())
+    return [found[i] for i in range(k)]
+
+
+def _farthest_move(before: list[Center], after: list[Center]) -> float:
+    return max(map(math.dist, before, after))
+
+
+def settle_centers(feats: DataFrame, centers: list[Center]) -> list[Center]:
+    """Lloyd rounds from ``centers`` until no consumer changes cluster.
+
+    The more consumers there are, the more rounds pass in which centres hardly
+    move.  While all centres stay within ``reach`` of where they were, only a
+    consumer about as near to a second centre as to its own can change cluster.
+    All others are added up once, and the rounds go over these few.
+    """
+    k = len(centers)
+    before, centers = centers, _means(feats, k, _totals(feats, centers, centers))
+    while True:
+        start, reach = centers, 20 * _farthest_move(before, centers)
+        nearest_two = F.slice(F.array_sort(F.array(*map(F.sqrt, _distances(start)))), 1, 2)
+        # With a single cluster both are the same and every consumer counts as wavering.
+        wavers = F.element_at(nearest_two, -1) - F.element_at(nearest_two, 1) <= 2 * reach + 1e-9
+        settled = _totals(feats.filter(~wavers), start, start)
+        wavering = feats.filter(wavers).select("x1", "x2", "x3").hint("rebalance").checkpoint(eager=True)
+        while _farthest_move(start, centers) <= reach:
+            moving = _totals(wavering, centers, before)
+            if not any(t[4] for t in moving.values()):
+                return centers
+            before, centers = centers, _means(feats, k, settled, moving)
 
 
 def kmeans_segments_df(store_txn: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
@@ -59,8 +105,7 @@ def kmeans_segments_df(store_txn: DataFrame, k: int = 5, seed: int = 7) -> DataF
     means of their members and every member nearest to its own centroid.
 
     Spark ML's k-means|| finds the starting centres; Lloyd rounds then run
-    until no assignment changes, each round one pass over the features and
-    a k-row aggregate.
+    until no assignment changes.
     """
     shared_root(store_txn.sparkSession)
     feats = rfm_features(store_txn).checkpoint(eager=True)
@@ -68,20 +113,7 @@ def kmeans_segments_df(store_txn: DataFrame, k: int = 5, seed: int = 7) -> DataF
     k = max(1, min(k, distinct_points))
     model = KMeans(k=k, seed=seed, featuresCol="f", maxIter=50).fit(
         VectorAssembler(inputCols=["x1", "x2", "x3"], outputCol="f").transform(feats))
-    centers = [tuple(float(v) for v in c) for c in model.clusterCenters()]
-    while True:
-        means = {r["cluster"]: tuple(r[1:]) for r in feats.withColumn("cluster", _nearest(centers))
-                 .groupBy("cluster").agg(F.avg("x1"), F.avg("x2"), F.avg("x3")).collect()}  # at most k rows
-        new = list(means.values())
-        while len(new) < k:  # an emptied cluster restarts at the consumer farthest from every centre
-            away = F.least(*gaps) if len(gaps := _distances(new)) > 1 else gaps[0]
-            new.append(tuple(feats.orderBy(away.desc(), "x1", "x2", "x3").select("x1", "x2", "x3").first()))
-        if len(means) == k:
-            new = [means[i] for i in range(k)]
-            if feats.filter(_nearest(new) != _nearest(centers)).isEmpty():
-                centers = new
-                break
-        centers = new
+    centers = settle_centers(feats, [tuple(float(v) for v in c) for c in model.clusterCenters()])
     assigned = feats.withColumn("cluster", _nearest(centers))
     cent = assigned.groupBy("cluster").agg(F.avg("x1").alias("c1"), F.avg("x2").alias("c2"), F.avg("x3").alias("c3"))
     # k rows: safe to broadcast.

@@ -4,6 +4,7 @@ import json
 import math
 import unicodedata
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -154,6 +155,30 @@ def test_kmeans_laws(spark, sf):
         assert all(own <= sum((a - b) ** 2 for a, b in zip((r.x1, r.x2, r.x3), c)) + 1e-9 for c in cents.values())
 
 
+def test_centers_settle_in_few_passes_over_all_consumers(spark):
+    # Made-up consumers, evenly spread, whose centres creep to their places from one end.
+    points = np.random.default_rng(5).random((4000, 3)) * [10, 1, 1]
+    start = [(i / 10, 0.5, 0.5) for i in range(5)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    fields = "x1 double, x2 double, x3 double"
+    found = learning.settle_centers(spark.createDataFrame(points.tolist(), fields).coalesce(1).mapInArrow(counted, fields), start)
+
+    centers, near, rounds = np.array(start), None, 0
+    while True:
+        before, near = near, ((points[:, None] - centers) ** 2).sum(2).argmin(1)
+        if before is not None and (before == near).all():
+            break
+        centers, rounds = np.array([points[near == i].mean(0) for i in range(5)]), rounds + 1
+    assert np.allclose(found, centers, atol=1e-9)
+    assert read.value < rounds / 2 * len(points)
+
+
 def test_segment_classifier_beats_majority_baseline(spark, sf):
     r = RawTables(spark, sf)
     feats = learning.consumer_features(r.store_txn, r.online_lines, r.profile_docs, r.consumer_feed)
