@@ -1,10 +1,13 @@
 """Publishing of checked versions: refused and interrupted ones leave readers where they were."""
 
 import datetime as dt
+import os
+from urllib.parse import urlparse
 
 import pytest
 
 from helpers import data_dir
+from starload.functions.keys import hashed_key
 from starload.plans import publish, star
 from starload.tables import RawTables
 
@@ -32,3 +35,10 @@ def test_refused_and_interrupted_versions_stay_unseen(spark, scratch, monkeypatc
         publish.publish_versions(raw, published, ["2024-06-30"])
     cutoff, tables = published.visible()
     assert cutoff == good.visible_cutoff and publish.linked_revenue(tables) == good.visible_revenue
+
+
+def test_hashed_keys_are_stored_in_little_room(spark, scratch):
+    version = publish.PublishedStar(spark, scratch).new_version()
+    version.overwrite(spark.range(50_000).select(hashed_key("FACT", "id").alias("key")), "FACT")
+    size = sum(os.path.getsize(urlparse(f).path) for f in version.table("FACT").inputFiles())
+    assert size < 25 * 50_000     # a key has 36 characters, but only 16 random bytes
