@@ -24,7 +24,7 @@ from starload.functions import text as T
 from starload.operators.skew import left_join_once
 from starload.operators.transforms import resolve_load_date
 from starload.plans import feeds, mart, star
-from starload.session import path_exists
+from starload.session import STORED_PARQUET, path_exists
 from starload.tables import RawTables
 
 
@@ -115,7 +115,7 @@ class Purge:
             else:
                 keys = [c for c in ("consumer_id", "regis_key") if c in stored.columns]
                 rows = rows.withColumns({c: F.when(~F.col("__gone"), F.col(c)) for c in keys})
-            rows.drop("__gone").select(*stored.columns).write.mode("overwrite").parquet(self._side(dataset))
+            rows.drop("__gone").select(*stored.columns).write.options(**STORED_PARQUET).mode("overwrite").parquet(self._side(dataset))
         gone = sum(r["gone"] for r in changed)
         return sum(r["n"] for r in counts), gone if dataset.deletes else 0, 0 if dataset.deletes else gone
 
@@ -124,9 +124,9 @@ class Purge:
         rows = self.spark.read.parquet(self._side(dataset))
         if dataset.partition is None or rows.isEmpty():
             # With no row left there is no partition to replace, only the dataset.
-            writer = rows.write.mode("overwrite")
+            writer = rows.write.options(**STORED_PARQUET).mode("overwrite")
         else:
-            writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(dataset.partition)
+            writer = rows.write.options(**STORED_PARQUET).mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(dataset.partition)
         writer.parquet(dataset.path)
 
 

@@ -38,6 +38,7 @@ def test_purge_keeps_revenue_and_brings_nobody_back(spark):
     assert dormant
     retention.Purge(spark, f"{ws.root}/control/first", datasets).run(CUTOFF)
     assert ws.warehouse.table("RTL_TXN_FACT").agg(*amounts).first() == before
+    assert all(".zstd." in file for d in datasets for file in spark.read.parquet(d.path).inputFiles())
     purged = contents(spark, datasets)
     again = retention.Purge(spark, f"{ws.root}/control/second", datasets).run(CUTOFF)
     assert again.filter("deleted + anonymised > 0").isEmpty() and contents(spark, datasets) == purged
